@@ -4,36 +4,55 @@ A sample can arrive more than once: as an identical copy in the same delivery
 or as a re-send in a later batch. The current row is the one with the latest
 ``received_at``; rows of one sample at one instant are identical copies.
 
-The reduction is a hash aggregate keyed by sample (``max`` over a struct that
-leads with ``received_at``), so Spark combines map-side and shuffles once on
-the sample id, which is nearly unique and therefore never skewed.
+The reduction runs in two steps so that wide rows cross the network once and
+only when they are needed:
+
+1. ``latest``: ``max(received_at)`` per sample, a hash aggregate over two
+   narrow columns with map-side combining.
+2. A left-semi join of the (optionally filtered) sheet with ``latest`` on
+   ``(sample, received_at)``, then one row per ``(sample, received_at)``.
+   The de-duplication reuses the join's hash partitioning, so it adds no
+   shuffle.
+
+A cohort filter passed as ``where`` is applied to the sheet before the join;
+because copies are identical, filtering before or after the reduction gives
+the same rows, but filtering first keeps non-cohort rows off the network.
+Sample ids are nearly unique, so neither shuffle is skewed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def current_rows(sheet: DataFrame, key: str = "sample", order: str = "received_at") -> DataFrame:
-    """Keep each key's row with the greatest ``order`` value, all columns unchanged.
+def latest_deliveries(sheet: DataFrame, key: str = "sample", order: str = "received_at") -> DataFrame:
+    """One row per key with its greatest ``order`` value."""
+    return sheet.groupBy(key).agg(F.max(order).alias(order))
 
-    Ties in ``order`` are broken by the remaining columns, which makes the pick
-    deterministic even if copies were not identical.
+
+def current_rows(
+    sheet: DataFrame,
+    where: Column | None = None,
+    key: str = "sample",
+    order: str = "received_at",
+) -> DataFrame:
+    """Each key's row with the greatest ``order`` value, all columns unchanged.
+
+    ``where`` restricts the result to current rows that satisfy it.
     """
-    others = [c for c in sheet.columns if c not in (key, order)]
-    latest = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_latest")
-    return sheet.groupBy(key).agg(latest).select(key, *[F.col(f"_latest.{c}").alias(c) for c in sheet.columns if c != key]).select(*sheet.columns)
+    latest = latest_deliveries(sheet, key, order)
+    rows = sheet if where is None else sheet.where(where)
+    current = rows.join(latest, [key, order], "left_semi")
+    return current.dropDuplicates([key, order]).select(*sheet.columns)
 
 
 def current_with_deliveries(sheet: DataFrame, key: str = "sample", order: str = "received_at") -> DataFrame:
-    """Current rows plus ``n_deliveries`` (rows, copies included) and ``first_received_at``."""
-    others = [c for c in sheet.columns if c not in (key, order)]
-    latest = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_latest")
-    agg = sheet.groupBy(key).agg(
-        latest,
+    """Current rows plus ``n_deliveries`` (rows, copies included) and ``first_<order>``."""
+    stats = sheet.groupBy(key).agg(
+        F.max(order).alias(order),
         F.count(F.lit(1)).alias("n_deliveries"),
         F.min(order).alias(f"first_{order}"),
     )
-    cols = [F.col(key)] + [F.col(f"_latest.{c}").alias(c) for c in sheet.columns if c != key]
-    return agg.select(*cols, "n_deliveries", f"first_{order}").select(*sheet.columns, "n_deliveries", f"first_{order}")
+    current = sheet.join(stats, [key, order], "inner").dropDuplicates([key, order])
+    return current.select(*sheet.columns, "n_deliveries", f"first_{order}")

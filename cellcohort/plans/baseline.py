@@ -17,7 +17,7 @@ MALE_RESPONDER_METRIC = "average_b_cells_melanoma_males_responders_time0"
 
 def baseline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unordered baseline subset: current rows at time 0 of the cohort, any response."""
-    return BASELINE_COHORT.select(current_sheet(spark, data_dir)).select(*BASELINE_COLUMNS)
+    return current_sheet(spark, data_dir, BASELINE_COHORT.predicate()).select(*BASELINE_COLUMNS)
 
 
 def baseline_subset(spark: SparkSession, data_dir: str) -> DataFrame:

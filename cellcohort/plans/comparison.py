@@ -43,7 +43,7 @@ def comparison_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison_all_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responder comparison for every case-folded condition, treatment and sample type at once."""
-    rows = cohort_keys(summary_rows(spark, data_dir).where(F.col("response").isin(*RESPONDER_ARMS)))
+    rows = cohort_keys(summary_rows(spark, data_dir, F.col("response").isin(*RESPONDER_ARMS)))
     return compare_responders(rows, ["condition_key", "treatment_key", "sample_type_key", "population"])
 
 
@@ -103,7 +103,7 @@ def baseline_rank_test_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     Only projects whose arms are both non-empty, whose smaller arm has at most
     8 values and whose values never tie are reported.
     """
-    base = BASELINE_COHORT.select(current_sheet(spark, data_dir))
+    base = current_sheet(spark, data_dir, BASELINE_COHORT.predicate())
     rows = base.where(F.col("response").isin(*RESPONDER_ARMS) & F.col("b_cell").isNotNull())
     stats = compare_groups(rows, ["project"], "response", "b_cell", RESPONDER_ARMS, places=None)
     eligible = (
@@ -112,3 +112,18 @@ def baseline_rank_test_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.where(eligible).select(
         "project", F.col("n1").alias("n_x"), F.col("n2").alias("n_y"), "u", "p_value"
     )
+
+
+def significant_populations(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """One row: how many populations the responder comparison flags, listed by ascending p, and a message."""
+    flagged = compare_responders(responder_cohort_rows(spark, data_dir), ["population"]).where(
+        F.col("significant_p_lt_0_05")
+    )
+    ordered = F.array_sort(F.collect_list(F.struct("p_value", "population")))
+    names = F.array_join(F.transform(ordered, lambda x: x["population"]), ", ")
+    one = flagged.agg(F.count(F.lit(1)).cast("long").alias("n_significant"), names.alias("_names"))
+    populations = F.when(F.col("n_significant") > 0, F.col("_names"))
+    message = F.when(
+        F.col("n_significant") > 0, F.concat(F.lit(f"Significant populations at p < {alpha}: "), F.col("_names"))
+    ).otherwise(F.lit(f"No populations are significant at p < {alpha}."))
+    return one.select("n_significant", populations.alias("populations"), message.alias("message"))

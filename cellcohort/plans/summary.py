@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellcohort.operators.cohort import RESPONDER_COHORT
@@ -12,14 +12,14 @@ from cellcohort.sources.tables import cell_count
 from cellcohort.study import CORE_POPULATIONS
 
 
-def current_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide sheet reduced to each sample's latest delivery."""
-    return current_rows(cell_count(spark, data_dir))
+def current_sheet(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """The wide sheet reduced to each sample's latest delivery, optionally only rows matching ``where``."""
+    return current_rows(cell_count(spark, data_dir), where)
 
 
-def summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unordered frequency summary rows of the current samples."""
-    return frequency_summary(current_sheet(spark, data_dir)).select(*SUMMARY_COLUMNS)
+def summary_rows(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Unordered frequency summary rows of the current samples (matching ``where``)."""
+    return frequency_summary(current_sheet(spark, data_dir, where)).select(*SUMMARY_COLUMNS)
 
 
 def frequency_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def frequency_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def responder_cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary rows of the melanoma, miraclib, PBMC cohort with response yes or no, all time points."""
-    return RESPONDER_COHORT.select(summary_rows(spark, data_dir))
+    return summary_rows(spark, data_dir, RESPONDER_COHORT.predicate())
 
 
 def sample_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
