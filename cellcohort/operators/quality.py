@@ -91,10 +91,12 @@ def study_violations(
         "involves_new",
     )
     count_pk = repeated.select(
+        "sample", F.explode(F.array(*[F.lit(p) for p in populations])).alias("_pop"), "n_rows", "involves_new"
+    ).select(
         F.lit("cell_counts").alias("table_name"),
         F.lit("composite_key").alias("rule"),
         F.lit(None).cast("string").alias("column_name"),
-        F.concat_ws("|", "sample", F.explode(F.array(*[F.lit(p) for p in populations]))).alias("key"),
+        F.concat_ws("|", "sample", "_pop").alias("key"),
         "n_rows",
         "involves_new",
     )
@@ -220,7 +222,7 @@ def check_subject_consistency(sheet: DataFrame, attributes: Sequence[str] = SUBJ
     as a value), in attribute order; ``n_samples`` counts distinct samples.
     """
     attrs = list(attributes)
-    variants = sheet.groupBy("subject", *attrs).agg()
+    variants = sheet.select("subject", *attrs).distinct()
     distinct_values = [
         (F.count_distinct(a) + F.max(F.col(a).isNull().cast("long"))).alias(f"_nv_{a}") for a in attrs
     ]
