@@ -5,6 +5,7 @@ WITH cur AS (
 )
 SELECT subject, min(project) AS project, count(DISTINCT project) AS n_projects, count(*) AS n_samples,
     count(*) FILTER (WHERE time_from_treatment_start = 0) AS n_baseline,
-    list_sort(list(DISTINCT time_from_treatment_start) FILTER (WHERE time_from_treatment_start IS NOT NULL)) AS time_points,
+    coalesce(list_sort(list(DISTINCT time_from_treatment_start) FILTER (WHERE time_from_treatment_start IS NOT NULL)),
+             []) AS time_points,
     min(collected_at) AS first_collected_at, max(collected_at) AS last_collected_at
 FROM cur GROUP BY subject
