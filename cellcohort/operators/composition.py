@@ -32,9 +32,13 @@ SUMMARY_COLUMNS: tuple[str, ...] = ("sample", "total_count", "population", "coun
 
 
 def row_total(columns: Sequence[str]) -> Column:
-    """Sum of the given columns, nulls skipped; NULL when every one is NULL."""
-    values = F.filter(F.array(*[F.col(c).cast("long") for c in columns]), lambda x: x.isNotNull())
-    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0).cast("long"), lambda acc, x: acc + x))
+    """Sum of the given columns, nulls skipped; NULL when every one is NULL.
+
+    Plain arithmetic, so it compiles into the scan's generated code.
+    """
+    cols = [F.col(c).cast("long") for c in columns]
+    total = sum((F.coalesce(c, F.lit(0).cast("long")) for c in cols[1:]), F.coalesce(cols[0], F.lit(0).cast("long")))
+    return F.when(F.coalesce(*cols).isNotNull(), total)
 
 
 def row_non_null(columns: Sequence[str]) -> Column:

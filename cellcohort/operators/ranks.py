@@ -16,6 +16,11 @@ through one task, and a study has only a handful of populations. Instead:
 Buckets only balance the work; results never depend on them. Exact quantiles
 read the same cumulative weights: the value at zero-based position ``j`` is
 the one whose row covers ``below <= j < below + weight``.
+
+The histogram feeds several aggregates and joins. It is checkpointed to the
+session's checkpoint folder (shared storage on a cluster) when one is set, so
+the source table is scanned and reduced once rather than once per consumer,
+and a lost executor recomputes from the checkpoint, not from the source.
 """
 
 from __future__ import annotations
@@ -40,10 +45,25 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the session's checkpoint folder, or unchanged when none is set."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            return df
+        sc.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)
+
+
 def value_histogram(df: DataFrame, keys: Sequence[str], value: str, weights: dict[str, Column]) -> DataFrame:
-    """One row per (keys, value) with each weight counted: ``weights`` maps a name to a row condition."""
+    """One row per (keys, value) with each weight counted: ``weights`` maps a name to a row condition.
+
+    The result is staged (see :func:`staged`) because every rank statistic
+    reads it more than once.
+    """
     aggs = [F.count_if(cond).alias(name) for name, cond in weights.items()]
-    return df.groupBy(*keys, value).agg(*aggs)
+    return staged(df.groupBy(*keys, value).agg(*aggs))
 
 
 def ranked_histogram(
