@@ -15,7 +15,7 @@ import pandas as pd
 import pytest
 
 from cellcohort.functions.exact import exact_two_sided_p
-from cellcohort.plans import comparison, lines
+from cellcohort.plans import comparison, lines, panel
 from cellcohort.plans.sql import reference_sql
 from compare import duck_rows
 
@@ -205,3 +205,29 @@ def test_box_summary_by_group(spark, sf001):
     expected = {k: brute_box(g.l_quantity) for k, g in df.groupby(["l_returnflag", "l_linestatus"])}
     got = lines.box_summary_by_group(spark, sf001).collect()
     _check(got, expected, ["l_returnflag", "l_linestatus"], BOX_FIELDS)
+
+
+@pytest.fixture(scope="module")
+def panel_cohort(sf001, cohort):
+    shares = _frame(reference_sql("panel_frequency_summary"), sf001)
+    arms = cohort[["sample", "response"]].drop_duplicates()
+    return shares.merge(arms, on="sample", how="inner")
+
+
+def test_panel_comparison(spark, sf001, panel_cohort):
+    got = panel.panel_comparison(spark, sf001).collect()
+    _check(got, _expected_by(panel_cohort, ["population"]), ["population"], COMPARISON_FIELDS)
+
+
+def test_panel_box_summary(spark, sf001, panel_cohort):
+    listed = pd.read_parquet(f"{sf001}/population_panel.parquet")
+    vals = panel_cohort[panel_cohort.percentage.notna() & panel_cohort.population.isin(listed.population)]
+    expected = {k: brute_box(g.percentage) for k, g in vals.groupby(["population", "response"])}
+    got = panel.panel_box_summary(spark, sf001).collect()
+    _check(got, expected, ["population", "response"], BOX_FIELDS)
+    info = listed.set_index("population")
+    for r in got:
+        label = info.loc[r["population"], "label"]
+        name = r["population"] if label is None or pd.isna(label) else label
+        assert r["position"] == info.loc[r["population"], "position"]
+        assert r["label"] == name + "\n" + ("resp" if r["response"] == "yes" else "non-resp")
