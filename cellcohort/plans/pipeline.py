@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from cellcohort.sources.store import read_report, write_report
+from cellcohort.sources.store import read_report, report_rows, write_report
 from cellcohort.sources.tables import shared_dir
 
 REPORTS: tuple[str, ...] = (
@@ -66,7 +66,7 @@ def run_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         for name, df in build_reports(spark, data_dir).items():
             path = os.path.join(target, name)
             write_report(df, path)
-            counts.append((name, spark.read.option("header", True).csv(path).count()))
+            counts.append((name, report_rows(spark, path)))
     finally:
         for df in shared:
             df.unpersist()
