@@ -17,14 +17,16 @@ Buckets only balance the work; results never depend on them. Exact quantiles
 read the same cumulative weights: the value at zero-based position ``j`` is
 the one whose row covers ``below <= j < below + weight``.
 
-The histogram feeds several aggregates and joins. It is checkpointed to the
-session's checkpoint folder (shared storage on a cluster) when one is set, so
-the source table is scanned and reduced once rather than once per consumer,
-and a lost executor recomputes from the checkpoint, not from the source.
+The histogram feeds several aggregates and joins. It is written once as
+Parquet under the session's checkpoint folder (shared storage on a cluster)
+when one is set, so the source table is scanned and reduced once rather than
+once per consumer, and a lost executor rereads those files, not the source.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,9 +36,13 @@ DEFAULT_BUCKETS = 1024
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` with NULL equal to NULL, keeping the left key columns."""
+    """Equi-join on ``keys`` with NULL equal to NULL, keeping the left key columns.
+
+    At least one key is required; to treat a whole table as one group, add a
+    constant key column to it.
+    """
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, F.lit(True), how)
+        raise ValueError("join_on_keys needs at least one key column")
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
@@ -46,14 +52,18 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the session's checkpoint folder, or unchanged when none is set."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            return df
-        sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    """``df`` written once as Parquet under the session's checkpoint folder and read back.
+
+    This cuts the lineage like ``checkpoint()``, with columnar files that later
+    readers prune. Without a checkpoint folder ``df`` is returned unchanged.
+    """
+    spark = df.sparkSession
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        return df
+    path = os.path.join(base, "cellcohort-stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def value_histogram(df: DataFrame, keys: Sequence[str], value: str, weights: dict[str, Column]) -> DataFrame:
