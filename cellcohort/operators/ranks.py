@@ -13,7 +13,10 @@ through one task, and a study has only a handful of populations. Instead:
    same bucket. Those windows are many and small, so they spread over the
    cluster.
 
-Buckets only balance the work; results never depend on them. Exact quantiles
+Buckets only balance the work; results never depend on them. For the study's
+percentages, rounded to 6 places in [0, 100], a bucket of the default 1024
+spans at most about 0.1 and so holds at most about 100,000 distinct values at
+any data size; for other values the spread follows their distribution. Exact quantiles
 read the same cumulative weights: the value at zero-based position ``j`` is
 the one whose row covers ``below <= j < below + weight``.
 
