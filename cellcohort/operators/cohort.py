@@ -32,7 +32,11 @@ class Cohort:
     time: int | None = None
 
     def predicate(self) -> Column:
-        """The row filter as one Spark boolean expression."""
+        """The row filter: a plain conjunction, so simple parts reach the Parquet scan.
+
+        It can be NULL for rows with NULL attributes; ``where`` drops those.
+        Use :meth:`flag` where the result is kept as a column value.
+        """
         parts: list[Column] = []
         if self.condition is not None:
             parts.append(F.lower("condition") == self.condition.lower())
@@ -44,10 +48,16 @@ class Cohort:
             parts.append(F.col("response").isin(*self.arms))
         if self.time is not None:
             parts.append(F.col("time_from_treatment_start") == self.time)
-        pred = F.lit(True)
-        for p in parts:
+        if not parts:
+            return F.lit(True)
+        pred = parts[0]
+        for p in parts[1:]:
             pred = pred & p
-        return F.coalesce(pred, F.lit(False))
+        return pred
+
+    def flag(self) -> Column:
+        """Whether a row is in the cohort, false (never NULL) for rows with NULL attributes."""
+        return F.coalesce(self.predicate(), F.lit(False))
 
     def select(self, df: DataFrame) -> DataFrame:
         return df.where(self.predicate())

@@ -41,7 +41,7 @@ def zero_total_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current samples whose core total is 0 or NULL, so their percentages are undefined."""
     cur = current_sheet(spark, data_dir).withColumn("total_count", row_total(CORE_POPULATIONS))
     zero = cur.where(F.col("total_count").isNull() | (F.col("total_count") == 0))
-    return zero.select("sample", "subject", "total_count", RESPONDER_COHORT.predicate().alias("in_cohort"))
+    return zero.select("sample", "subject", "total_count", RESPONDER_COHORT.flag().alias("in_cohort"))
 
 
 def study_overview(spark: SparkSession, data_dir: str) -> DataFrame:
