@@ -11,7 +11,7 @@ from cellcohort.operators.cohort import BASELINE_COHORT, cohort_keys
 from cellcohort.operators.compare import compare_groups, responder_table
 from cellcohort.operators.ranks import join_on_keys, pooled_midranks, value_summary
 from cellcohort.plans.summary import current_sheet, responder_cohort_rows, summary_rows
-from cellcohort.study import RESPONDER_ARMS
+from cellcohort.study import CORE_POPULATIONS, RESPONDER_ARMS
 
 
 def compare_responders(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -64,6 +64,26 @@ def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def box_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values behind each box: every non-NULL cohort percentage with its series.
+
+    Series run over the core populations in display order, responders before
+    non-responders, numbered from 1; ``label`` is the series' plot label.
+    """
+    rows = responder_cohort_rows(spark, data_dir).where(F.col("percentage").isNotNull())
+    order = F.array(*[F.lit(p) for p in CORE_POPULATIONS])
+    first, _ = RESPONDER_ARMS
+    series = (F.array_position(order, F.col("population")) - 1) * 2 + F.when(F.col("response") == first, 1).otherwise(2)
+    return rows.select(
+        series.cast("long").alias("series"),
+        series_label("population", "response").alias("label"),
+        "population",
+        "response",
+        "sample",
+        "percentage",
+    )
+
+
 def box_outlier_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort samples whose percentage lies beyond the whiskers of their population and arm."""
     out = box_outliers(responder_cohort_rows(spark, data_dir), ["population", "response"], "percentage")

@@ -79,3 +79,25 @@ def pivot_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = responder_cohort_rows(spark, data_dir)
     wide = rows.groupBy("sample", "response").pivot("population", list(CORE_POPULATIONS)).agg(F.avg("percentage"))
     return wide.dropna(how="all", subset=list(CORE_POPULATIONS)).select("sample", "response", *CORE_POPULATIONS)
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the delivered sheet, the frequency summary, the responder comparison and the baseline subset.
+
+    A receipt of a load-and-analyse run, one row per table. Each count is its
+    own aggregate and the four one-row results are stacked, so no join is needed.
+    """
+    from cellcohort.plans.baseline import baseline_rows
+    from cellcohort.plans.comparison import responder_comparison
+
+    parts = [
+        ("input", cell_count(spark, data_dir)),
+        ("summary", summary_rows(spark, data_dir)),
+        ("comparison", responder_comparison(spark, data_dir)),
+        ("baseline_subset", baseline_rows(spark, data_dir)),
+    ]
+    counted = [df.agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows") for n, df in parts]
+    out = counted[0]
+    for df in counted[1:]:
+        out = out.unionByName(df)
+    return out
