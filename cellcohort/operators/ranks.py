@@ -6,17 +6,19 @@ through one task, and a study has only a handful of populations. Instead:
 
 1. Aggregate the rows to a histogram: one row per (group, value) with a weight
    per arm. Partial aggregation collapses repeated values map-side.
-2. Cut each group's value range into ``buckets`` equal-width buckets. Bucket
-   totals form a small table; a running sum over it gives each bucket the
-   weight of all smaller buckets.
+2. Cut each group's distinct values into ``buckets`` buckets at approximate
+   quantiles (``percentile_approx``, a mergeable sketch built map-side), so
+   every bucket holds about the same number of distinct values whatever their
+   distribution. A row finds its bucket by a binary search over the cut
+   points, written as native expressions. Bucket totals form a small table; a
+   running sum over it gives each bucket the weight of all smaller buckets.
 3. A running sum within each (group, bucket) adds the smaller values of the
-   same bucket. Those windows are many and small, so they spread over the
-   cluster.
+   same bucket. Those windows are many and of even size, so they spread over
+   the cluster.
 
-Buckets only balance the work; results never depend on them. For the study's
-percentages, rounded to 6 places in [0, 100], a bucket of the default 1024
-spans at most about 0.1 and so holds at most about 100,000 distinct values at
-any data size; for other values the spread follows their distribution. Exact quantiles
+Buckets only balance the work; results never depend on them, since a bucket
+is a non-decreasing function of the value. Repeated values are one histogram
+row, so a value held by a third of all rows costs one row. Exact quantiles
 read the same cumulative weights: the value at zero-based position ``j`` is
 the one whose row covers ``below <= j < below + weight``.
 
@@ -79,6 +81,57 @@ def value_histogram(df: DataFrame, keys: Sequence[str], value: str, weights: dic
     return staged(df.groupBy(*keys, value).agg(*aggs))
 
 
+def count_cuts_at_or_below(df: DataFrame, cuts: str, length: int, v: Column, out: str) -> DataFrame:
+    """``df`` with ``out``: how many of the sorted array ``cuts`` (at most ``length`` long) are ``<= v``.
+
+    A binary search of ``log2(length)`` steps, each its own projection over the
+    previous position so the expression stays linear in size. A position past
+    the end of a shorter array reads NULL and so never moves the search.
+    """
+    df = df.withColumn(out, F.lit(0))
+    step = 1 << max(length.bit_length() - 1, 0)
+    while step and length:
+        nxt = F.col(out) + step
+        df = df.withColumn(out, F.when(F.try_element_at(F.col(cuts), nxt) <= v, nxt).otherwise(F.col(out)))
+        step >>= 1
+    return df
+
+
+def with_buckets(h: DataFrame, keys: Sequence[str], value: str, buckets: int) -> DataFrame:
+    """``h`` (non-NULL values) with ``_bucket`` in ``[0, buckets)``, non-decreasing in the value per group.
+
+    The cut points are ``buckets - 1`` approximate quantiles of the group's
+    distinct values; a value's bucket is the number of cuts not above it. The
+    search runs in two levels so no row carries the whole cut list: every
+    ``fan``-th cut picks a coarse bucket, then the cuts inside that coarse
+    bucket, joined on (group, coarse bucket), pick the final one. Both cut
+    tables hold one short row per group or per (group, coarse bucket), so they
+    are small next to the histogram.
+    """
+    n = buckets - 1
+    if n < 1:
+        return h.withColumn("_bucket", F.lit(0))
+    v = F.col(value).cast("double")
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = h.groupBy(*keys).agg(F.percentile_approx(v, fractions, 10 * buckets).alias("_cuts"))
+    fan = 1 << max(buckets.bit_length() // 2, 1)
+    coarse_n = n // fan
+    coarse = cuts.select(
+        *keys,
+        F.transform(F.sequence(F.lit(1), F.lit(max(coarse_n, 1))), lambda i: F.element_at("_cuts", i * fan))
+        .alias("_coarse_cuts"),
+    )
+    if coarse_n == 0:
+        coarse = coarse.withColumn("_coarse_cuts", F.slice("_coarse_cuts", 1, 0))
+    fine = cuts.select(*keys, F.posexplode(F.sequence(F.lit(0), F.lit(coarse_n))).alias("_coarse", "_unused"), "_cuts")
+    fine = fine.select(*keys, "_coarse", F.slice("_cuts", F.col("_coarse") * fan + 1, fan - 1).alias("_fine_cuts"))
+
+    out = count_cuts_at_or_below(join_on_keys(h, coarse, keys), "_coarse_cuts", coarse_n, v, "_coarse")
+    out = join_on_keys(out.drop("_coarse_cuts"), fine, [*keys, "_coarse"])
+    out = count_cuts_at_or_below(out, "_fine_cuts", fan - 1, v, "_fine")
+    return out.withColumn("_bucket", F.col("_coarse") * fan + F.col("_fine")).drop("_coarse", "_fine", "_fine_cuts")
+
+
 def ranked_histogram(
     hist: DataFrame,
     keys: Sequence[str],
@@ -92,12 +145,7 @@ def ranked_histogram(
     ``total_<w>`` the group's whole weight.
     """
     h = hist.where(F.col(value).isNotNull())
-    bounds = h.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    h = join_on_keys(h, bounds, keys)
-    v = F.col(value).cast("double")
-    lo, hi = F.col("_lo").cast("double"), F.col("_hi").cast("double")
-    bucket = F.when(hi > lo, F.least(F.lit(buckets - 1), F.floor((v - lo) / (hi - lo) * buckets))).otherwise(0)
-    h = h.withColumn("_bucket", bucket.cast("int")).drop("_lo", "_hi")
+    h = with_buckets(h, keys, value, buckets)
 
     totals = h.groupBy(*keys, "_bucket").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
