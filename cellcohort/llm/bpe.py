@@ -21,11 +21,15 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CACHED_CHUNKS = 1 << 18
+#: Texts whose results are handed on together.
+ROWS_AT_ONCE = 256
 #: Characters of a text that are split into words at once, and tokens decoded at once.
 BLOCK = 1 << 18
 
@@ -195,39 +199,42 @@ def coder(definition: str) -> BytePairCoder:
     return BytePairCoder(definition)
 
 
-class Tokenizer:
-    """Column functions for one vocabulary file, whose text is sent to the executors once."""
+def tokenize(docs: DataFrame, path: str, text: str = "text", decoded: bool = False) -> DataFrame:
+    """``docs`` with ``token_ids`` and ``n_tokens`` by the vocabulary file at ``path``, read on the driver.
 
-    def __init__(self, spark: SparkSession, path: str):
-        with open(path, encoding="utf-8") as file:
-            self.definition = spark.sparkContext.broadcast(file.read())
-
-    def encode(self, text: Column) -> Column:
-        """Packed token ids (little-endian, four bytes each) of a text column; null texts have none."""
-        definition = self.definition
-
-        @F.pandas_udf("binary")
-        def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            own = coder(definition.value)
-            for texts in batches:
-                yield pd.Series([own.encode(t) for t in texts], dtype=object)
-
-        return encoded(text)
-
-    def decode(self, ids: Column) -> Column:
-        """The text of a column of packed token ids; null ids give an empty text."""
-        definition = self.definition
-
-        @F.pandas_udf("string")
-        def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            own = coder(definition.value)
-            for packed in batches:
-                yield pd.Series([own.decode(p) for p in packed], dtype=object)
-
-        return decoded(ids)
-
-
-def tokenize(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` (packed) and ``n_tokens``; columns of these names are replaced."""
-    found = docs.withColumn("token_ids", tokenizer.encode(F.col(text)))
-    return found.withColumn("n_tokens", F.expr("cast(length(token_ids) / 4 as bigint)"))
+    ``token_ids`` holds little-endian unsigned integers of four bytes. With
+    ``decoded``, ``decoded_text`` has what the ids decode to. A null or empty text has
+    no tokens and decodes to an empty text. Columns of these names are replaced.
+    """
+    with open(path, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    added = {"token_ids": "binary", "n_tokens": "long"} | ({"decoded_text": "string"} if decoded else {})
+    kept = docs.drop(*added)
+    schema = StructType([*kept.schema.fields, *StructType.fromDDL(", ".join(f"{k} {v}" for k, v in added.items())).fields])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = coder(definition.value)
+        for whole in batches:
+            for at in range(0, len(whole), ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
+                ids = [own.encode(t) for t in batch.column(text).to_pylist()]
+                columns = [pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())]
+                if decoded:
+                    columns.append(pa.array(map(own.decode, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=schema.names)
+
+    return kept.mapInArrow(encode, schema)
+
+
+def decode_tokens(coded: DataFrame, path: str, ids: str = "token_ids") -> DataFrame:
+    """``coded`` with ``decoded_text``, the text of its packed token ids; null ids give an empty text."""
+    with open(path, encoding="utf-8") as file:
+        definition = coded.sparkSession.sparkContext.broadcast(file.read())
+
+    @F.pandas_udf("string")
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        own = coder(definition.value)
+        for packed in batches:
+            yield pd.Series([own.decode(p) for p in packed], dtype=object)
+
+    return coded.withColumn("decoded_text", decode(F.col(ids)))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcohort.llm import bpe, language, licences, sharding, similarity, toxicity
+from cellcohort.llm import bpe, language, licences, neighbours, sharding, similarity, toxicity
 from cellcohort.sources.tables import read_table
 
 
@@ -48,17 +48,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
-def word_tokenizer(spark: SparkSession) -> bpe.Tokenizer:
-    """The tokenizer of lower-cased words in the folder that ``TOKENIZER_DIR`` names."""
-    return bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+def word_vocabulary() -> str:
+    """The vocabulary file of lower-cased words in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text they decode to."""
-    tokenizer = word_tokenizer(spark)
-    found = bpe.tokenize(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
-    decoded = tokenizer.decode(F.col("token_ids"))
-    return found.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256"))
+    found = bpe.tokenize(read_table(spark, data_dir, "documents").select("doc_id", "text"), word_vocabulary(), decoded=True)
+    return found.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector id."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
 #: Key phrases whose every place is counted.
