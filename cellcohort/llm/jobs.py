@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcohort.llm import bpe, language, licences, neighbours, sharding, similarity, toxicity
+from cellcohort.llm import bpe, decontamination, language, licences, neighbours, sharding, similarity, toxicity
 from cellcohort.sources.tables import read_table
 
 
@@ -40,6 +40,20 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(read_table(spark, data_dir, "documents").select("doc_id"), "doc_id")
 
 
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in a ten-word window of a benchmark item, and in which items."""
+    found = decontamination.find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    n_hit = F.size("hit_words").cast("long")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document by profiles learned without fold 2 of 4."""
     docs = read_table(spark, data_dir, "documents")
