@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcohort.llm import bpe, decontamination, language, licences, neighbours, sharding, similarity, toxicity
+from cellcohort.llm import bpe, decontamination, language, licences, line_templates, neighbours, personal_data, sharding, similarity, toxicity
 from cellcohort.sources.tables import read_table
 
 
@@ -40,6 +40,25 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(read_table(spark, data_dir, "documents").select("doc_id"), "doc_id")
 
 
+def span_text(spans: Column) -> Column:
+    """Spans written as kind:start:end and joined by commas."""
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document: strict finds by kind, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    kinds = F.transform("strict", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_text(F.col("strict")).cast("binary"), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without its recurring lines: how many went, and the digest of what is left."""
+    kept = line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_dropped", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
+
+
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document stands in a ten-word window of a benchmark item, and in which items."""
     found = decontamination.find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
