@@ -22,21 +22,20 @@ row, so a value held by a third of all rows costs one row. Exact quantiles
 read the same cumulative weights: the value at zero-based position ``j`` is
 the one whose row covers ``below <= j < below + weight``.
 
-The histogram feeds several aggregates and joins. It is written once as
-Parquet under the session's checkpoint folder (shared storage on a cluster)
-when one is set, so the source table is scanned and reduced once rather than
-once per consumer, and a lost executor rereads those files, not the source.
+The histogram feeds several aggregates and joins, so it is written once to the
+cluster's shared storage. So are its rows with their buckets: approximate cuts can
+differ between two computations, and bucket totals and ranks must see the same ones.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellcohort.sources.staging import staged
+
 DEFAULT_BUCKETS = 1024
 
 
@@ -56,21 +55,6 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def staged(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet under the session's checkpoint folder and read back.
-
-    This cuts the lineage like ``checkpoint()``, with columnar files that later
-    readers prune. Without a checkpoint folder ``df`` is returned unchanged.
-    """
-    spark = df.sparkSession
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        return df
-    path = os.path.join(base, "cellcohort-stages", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def value_histogram(df: DataFrame, keys: Sequence[str], value: str, weights: dict[str, Column]) -> DataFrame:
     """One row per (keys, value) with each weight counted: ``weights`` maps a name to a row condition.
 
@@ -113,7 +97,7 @@ def with_buckets(h: DataFrame, keys: Sequence[str], value: str, buckets: int) ->
         return h.withColumn("_bucket", F.lit(0))
     v = F.col(value).cast("double")
     fractions = [i / buckets for i in range(1, buckets)]
-    cuts = h.groupBy(*keys).agg(F.percentile_approx(v, fractions, 10 * buckets).alias("_cuts"))
+    cuts = h.groupBy(*keys).agg(F.percentile_approx(v, fractions, 2 * buckets).alias("_cuts"))
     fan = 1 << max(buckets.bit_length() // 2, 1)
     coarse_n = n // fan
     coarse = cuts.select(
@@ -145,7 +129,7 @@ def ranked_histogram(
     ``total_<w>`` the group's whole weight.
     """
     h = hist.where(F.col(value).isNotNull())
-    h = with_buckets(h, keys, value, buckets)
+    h = staged(with_buckets(h, keys, value, buckets))
 
     totals = h.groupBy(*keys, "_bucket").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,12 +11,12 @@ from cellcohort.operators.cohort import BASELINE_COHORT, cohort_keys
 from cellcohort.operators.compare import compare_groups, responder_table
 from cellcohort.operators.ranks import join_on_keys, pooled_midranks, value_summary
 from cellcohort.plans.summary import current_sheet, responder_cohort_rows, summary_rows
-from cellcohort.study import CORE_POPULATIONS, RESPONDER_ARMS
+from cellcohort.study import CORE_POPULATIONS, DEFAULT_ALPHA, RESPONDER_ARMS
 
 
-def compare_responders(rows: DataFrame, keys: list[str]) -> DataFrame:
+def compare_responders(rows: DataFrame, keys: list[str], alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """The responder comparison of percentage per group of ``keys``, with report column names."""
-    stats = compare_groups(rows, keys, "response", "percentage", RESPONDER_ARMS)
+    stats = compare_groups(rows, keys, "response", "percentage", RESPONDER_ARMS, alpha)
     return responder_table(stats, keys)
 
 
@@ -134,9 +134,9 @@ def baseline_rank_test_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def significant_populations(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+def significant_populations(spark: SparkSession, data_dir: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """One row: how many populations the responder comparison flags, listed by ascending p, and a message."""
-    flagged = compare_responders(responder_cohort_rows(spark, data_dir), ["population"]).where(
+    flagged = compare_responders(responder_cohort_rows(spark, data_dir), ["population"], alpha).where(
         F.col("significant_p_lt_0_05")
     )
     ordered = F.array_sort(F.collect_list(F.struct("p_value", "population")))
