@@ -26,9 +26,13 @@ AGREEMENT = 0.7
 FIXED = 0.8
 
 
+#: Leaves that are sent to every executor instead of moving all lines to them.
+BROADCAST_LEAVES = 500_000
+
+
 def generalised(line: Column) -> Column:
     """A line's words with a wildcard for each one that holds a digit."""
-    return F.transform(F.filter(F.split(line, r"\s+"), lambda w: w != ""), lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w))
+    return F.array_remove(F.split(F.regexp_replace(line, r"[^\s0-9]*+[0-9]\S*+", "<*>"), r"\s+"), "")
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -46,7 +50,8 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     lines = lines.select("id", "line_hash", leaf.alias("leaf"), F.xxhash64("words").alias("whole"), "words")
 
     places = staged(lines.select("id", "line_hash", "leaf", "whole").distinct())
-    reached = several_documents(places, "leaf", least)
+    reached = staged(several_documents(places, "leaf", least))
+    reached = F.broadcast(reached) if reached.count() <= BROADCAST_LEAVES else reached
     shared = staged(lines.join(reached, "leaf", "left_semi").groupBy("leaf", "whole").agg(F.first("words").alias("words"), F.count_distinct("id").alias("n")))
 
     templates = leaf_templates(shared)

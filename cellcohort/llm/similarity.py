@@ -31,6 +31,8 @@ from cellcohort.sources.staging import staged
 LOAD_BITS, SLICES = 18, 256
 #: Longs of a set's parity bits: bit ``i`` says whether an odd number of shingles hash to ``i``.
 PARITY = [f"odd{k}" for k in range(16)]
+#: Sets above this size also have a map of so many bits, as long texts fill the short one.
+LONG_SET, LONG_BITS = 1_500, 1 << 14
 #: Rounds of comparing with a hub before the sets of different groups are compared.
 HUB_ROUNDS = 2
 
@@ -91,12 +93,12 @@ def first_shingles(own: np.ndarray, loads: np.ndarray, order: int, size: int) ->
     return own[np.argsort(rank)[:size]]
 
 
-def parity_bits(own: np.ndarray) -> np.ndarray:
-    """One bit per hash value in 1024, set where an odd number of shingles fall.
+def parity_bits(own: np.ndarray, bits: int = 64 * len(PARITY)) -> np.ndarray:
+    """One bit per hash value below ``bits``, set where an odd number of shingles fall.
 
     Two sets differ by at least as many shingles as their bits do.
     """
-    odd = np.bincount((own & np.uint64(1023)).astype(np.int64), minlength=1024) & 1
+    odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -113,22 +115,23 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), key: str =
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, one, two, first, odd = [], [], [], [], []
+            n, one, two, first, odd, wide = [], [], [], [], [], []
             for own in shingle_sets(batch.column("text"), likeness.width):
                 n.append(len(own))
                 one.append(np.bitwise_xor.reduce(mix(own, 101)) if len(own) else 0)
                 two.append(mix(own, 102).sum() if len(own) else 0)
                 first.append(first_shingles(own, loads.value, 0, likeness.prefix(len(own)) if len(own) else 0).view(np.int64))
                 odd.append(parity_bits(own))
+                wide.append(parity_bits(own, LONG_BITS) if len(own) > LONG_SET else [])
             as_long = lambda x: pa.array(np.array(x, dtype=np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n, pa.int64()), as_long(one), as_long(two), pa.array(first, pa.list_(pa.int64())), *map(pa.array, np.array(odd).reshape(-1, len(PARITY)).T)],
-                names=["id", "n", "mark", "check", "first", *PARITY],
+                [batch.column("id"), pa.array(n, pa.int64()), as_long(one), as_long(two), pa.array(first, pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64())), *map(pa.array, np.array(odd).reshape(-1, len(PARITY)).T)],
+                names=["id", "n", "mark", "check", "first", "wide", *PARITY],
             )
 
-    signed = staged(rows.mapInArrow(sign, "id long, n long, mark long, check long, first array<long>, " + ", ".join(f"{c} long" for c in PARITY)))
+    signed = staged(rows.mapInArrow(sign, "id long, n long, mark long, check long, first array<long>, wide array<long>, " + ", ".join(f"{c} long" for c in PARITY)))
     same = ["n", "mark", "check"]
-    sets = staged(signed.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.min_by("first", "id").alias("first"), *[F.min(c).alias(c) for c in PARITY]))
+    sets = staged(signed.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.min_by("first", "id").alias("first"), *[F.min(c).alias(c) for c in ("wide", *PARITY)]))
     met = staged(shared_tokens(sets.select("id", F.explode("first").alias("token"))))
 
     marks = sets.select("id", "n", *PARITY)
@@ -136,13 +139,13 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), key: str =
     for turn in range(HUB_ROUNDS + 1):
         grouped = met.withColumn("part", F.col("id")) if groups is None else still_apart(met, groups)
         pairs = pairs_with_hub(grouped, marks, turn, likeness) if turn < HUB_ROUNDS else pairs_across(grouped, marks, likeness)
-        found = similar(rows, staged(pairs), likeness, loads)
+        found = similar(rows, staged(long_plausible(staged(pairs), sets.select("id", "n", "wide"), likeness)), likeness, loads)
         links = staged(found if links is None else links.union(found))
         groups = connected_components(links)
 
     ids = sets.select(*same, "id").join(groups.withColumnRenamed("member", "id"), "id", "left")
     ids = ids.select(*same, F.coalesce("root", "id").alias("component_id"))
-    out = signed.drop("first", *PARITY).join(ids, same, "left")
+    out = signed.drop("first", "wide", *PARITY).join(ids, same, "left")
     return out.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
@@ -171,6 +174,14 @@ def plausible(a: str, b: str, likeness: Likeness) -> Column:
     return sized & (apart * (100 + likeness.percent) <= (na + nb) * (100 - likeness.percent))
 
 
+def long_plausible(pairs: DataFrame, maps: DataFrame, likeness: Likeness) -> DataFrame:
+    """``pairs`` without those of two long sets whose wide parity maps rule out a link."""
+    of = lambda x: maps.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("wide").alias(f"wide_{x}"))
+    both = pairs.join(of("a"), "a").join(of("b"), "b")
+    apart = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + F.coalesce(x, F.lit(0)))
+    return both.where(apart * (100 + likeness.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - likeness.percent)).select("a", "b")
+
+
 def pairs_with_hub(grouped: DataFrame, marks: DataFrame, turn: int, likeness: Likeness) -> DataFrame:
     """Each token's rows paired with one of them, after the first turn another one for every token."""
     hub = F.min_by(F.struct("id", "part"), F.xxhash64("id", "token") if turn else F.col("id"))
