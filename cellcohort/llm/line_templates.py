@@ -1,7 +1,8 @@
 """Removal of recurring lines by a log-template tree of fixed depth.
 
 A line's leaf in the tree is given by its number of words and its leading words,
-with anything that holds a digit generalised (after He et al., 2017). In a leaf that
+with letter case (A-Z) ignored and any word that holds a digit generalised (after
+He et al., 2017). Words are compared by 64-bit hashes. In a leaf that
 several documents reach, a place where most lines agree belongs to the template and
 the other places are variable fields. A line recurs when it fits its leaf's template,
 or when its generalised words are those of lines in several other documents.
@@ -12,9 +13,14 @@ everywhere else, so nothing that was said once is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellcohort.llm.words import NOT_BLANK, mix, split_words
 from cellcohort.sources.staging import staged
 
 LEADING_WORDS = 3
@@ -24,15 +30,44 @@ LEAST_DOCUMENTS = 5
 AGREEMENT = 0.7
 #: Share of a line's words that a template must fix, and that the line must match.
 FIXED = 0.8
-
-
 #: Leaves that are sent to every executor instead of moving all lines to them.
 BROADCAST_LEAVES = 500_000
 
 
-def generalised(line: Column) -> Column:
-    """A line's words with a wildcard for each one that holds a digit."""
-    return F.array_remove(F.split(F.regexp_replace(line, r"[^\s0-9]*+[0-9]\S*+", "<*>"), r"\s+"), "")
+def generalised(lines: DataFrame, with_words: bool = False) -> DataFrame:
+    """Each line that is not blank with its ``leaf`` in the tree and the hash of its ``whole`` generalised words.
+
+    ``lines`` holds ``id``, ``line_hash`` and ``line``. ``with_words`` adds the
+    generalised words themselves, 0 standing for one that holds a digit.
+    """
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = split_words(batch.column("line"), NOT_BLANK)
+            words, n = found.hashes, np.diff(found.first)
+            digits = np.flatnonzero((found.data >= ord("0")) & (found.data <= ord("9")))
+            place_of = np.searchsorted(found.starts, digits, "right") - 1
+            holding = place_of[(place_of >= 0) & (digits < np.append(found.ends, 0)[place_of])]
+            words[holding] = 0
+            place = np.arange(len(words)) - np.repeat(found.first[:-1], n)
+            placed = mix(words + mix(place))
+            used = n > 0
+            first = found.first[:-1][used]
+            total = lambda x: np.add.reduceat(x, first) if len(first) else x[:0]
+            own = n[used].astype(np.uint64)
+            leaf = mix(total(np.where(place < LEADING_WORDS, placed, np.uint64(0))) + own, 1)
+            columns = {
+                "id": batch.column("id").filter(pa.array(used)),
+                "line_hash": batch.column("line_hash").filter(pa.array(used)),
+                "leaf": pa.array(leaf.view(np.int64)),
+                "whole": pa.array(mix(total(placed) + own, 2).view(np.int64)),
+            }
+            if with_words:
+                columns["words"] = pa.ListArray.from_arrays(pa.array(np.append(first, len(words)).astype(np.int32)), pa.array(words.view(np.int64)))
+            yield pa.RecordBatch.from_pydict(columns)
+
+    id_type = lines.schema["id"].dataType.simpleString()
+    return lines.mapInArrow(parse, f"id {id_type}, line_hash long, leaf long, whole long" + ", words array<long>" * with_words)
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -45,14 +80,13 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
     docs = docs.drop("n_dropped")
     lines = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("id"), F.explode(F.split(text, "\n")).alias("line"))
-    lines = lines.select("id", F.xxhash64("line").alias("line_hash"), generalised(F.col("line")).alias("words")).where(F.size("words") > 0)
-    leaf = F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))
-    lines = lines.select("id", "line_hash", leaf.alias("leaf"), F.xxhash64("words").alias("whole"), "words")
+    lines = lines.select("id", F.xxhash64("line").alias("line_hash"), "line")
 
-    places = staged(lines.select("id", "line_hash", "leaf", "whole").distinct())
+    places = staged(generalised(lines).distinct())
     reached = staged(several_documents(places, "leaf", least))
     reached = F.broadcast(reached) if reached.count() <= BROADCAST_LEAVES else reached
-    shared = staged(lines.join(reached, "leaf", "left_semi").groupBy("leaf", "whole").agg(F.first("words").alias("words"), F.count_distinct("id").alias("n")))
+    in_reached = generalised(lines, with_words=True).join(reached, "leaf", "left_semi")
+    shared = staged(in_reached.groupBy("leaf", "whole").agg(F.first("words").alias("words"), F.count_distinct("id").alias("n")))
 
     templates = leaf_templates(shared)
     agreeing = F.size(F.filter(F.arrays_zip("words", "template"), lambda x: x["words"] == x["template"]))
