@@ -63,6 +63,18 @@ def panel_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.orderBy(F.asc_nulls_last("p_value"), "population")
 
 
+def comparison_by_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responder comparison of each sample's lymphoid and myeloid share.
+
+    A sample's share sums the counts of the lineage's populations. Populations
+    without a lineage stay in the sample total only.
+    """
+    lineages = population_panel(spark, data_dir).select("population", "lineage")
+    counts = _cohort_rows(spark, data_dir).join(lineages, "population")
+    shares = counts.groupBy("sample", "response", "total_count", "lineage").agg(F.sum("count").alias("count"))
+    return compare_responders(shares.withColumn("percentage", percentage("count", "total_count")), ["lineage"])
+
+
 def panel_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of listed populations in the cohort, with display position and label."""
     listed = population_panel(spark, data_dir).select("population", "position", "label")
