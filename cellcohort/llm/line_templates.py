@@ -5,7 +5,9 @@ with letter case (A-Z) ignored and any word that holds a digit generalised (afte
 He et al., 2017). Words are compared by 64-bit hashes. In a leaf that
 several documents reach, a place where most lines agree belongs to the template and
 the other places are variable fields. A line recurs when it fits its leaf's template,
-or when its generalised words are those of lines in several other documents.
+or when its generalised words are those of lines in several other documents. Only
+literal words speak for a template: a line with few of them, such as a row of
+numbers, recurs only where its exact text does.
 
 Each template stays in the document with the smallest id that has it and is dropped
 everywhere else, so nothing that was said once is lost.
@@ -28,7 +30,7 @@ LEADING_WORDS = 3
 LEAST_DOCUMENTS = 5
 #: Share of a leaf's lines that must agree on a word for it to be part of the template.
 AGREEMENT = 0.7
-#: Share of a line's words that a template must fix, and that the line must match.
+#: Share of a line's words that a template must fix as literal words, and that the line must match.
 FIXED = 0.8
 #: Leaves that are sent to every executor instead of moving all lines to them.
 BROADCAST_LEAVES = 500_000
@@ -38,7 +40,8 @@ def generalised(lines: DataFrame, with_words: bool = False) -> DataFrame:
     """Each line that is not blank with its ``leaf`` in the tree and the hash of its ``whole`` generalised words.
 
     ``lines`` holds ``id``, ``line_hash`` and ``line``. ``with_words`` adds the
-    generalised words themselves, 0 standing for one that holds a digit.
+    generalised words themselves, 0 standing for one that holds a digit. A line with
+    too few literal words for a template has a leaf of its own, shared by equal lines only.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,11 +59,15 @@ def generalised(lines: DataFrame, with_words: bool = False) -> DataFrame:
             total = lambda x: np.add.reduceat(x, first) if len(first) else x[:0]
             own = n[used].astype(np.uint64)
             leaf = mix(total(np.where(place < LEADING_WORDS, placed, np.uint64(0))) + own, 1)
+            whole = mix(total(placed) + own, 2)
+            line_hash = batch.column("line_hash").filter(pa.array(used))
+            telling = total((words != 0).astype(np.int64)) >= own * FIXED
+            exact = mix(line_hash.to_numpy().view(np.uint64), 3)
             columns = {
                 "id": batch.column("id").filter(pa.array(used)),
-                "line_hash": batch.column("line_hash").filter(pa.array(used)),
-                "leaf": pa.array(leaf.view(np.int64)),
-                "whole": pa.array(mix(total(placed) + own, 2).view(np.int64)),
+                "line_hash": line_hash,
+                "leaf": pa.array(np.where(telling, leaf, exact).view(np.int64)),
+                "whole": pa.array(np.where(telling, whole, exact).view(np.int64)),
             }
             if with_words:
                 columns["words"] = pa.ListArray.from_arrays(pa.array(np.append(first, len(words)).astype(np.int32)), pa.array(words.view(np.int64)))
@@ -89,7 +96,7 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     shared = staged(in_reached.groupBy("leaf", "whole").agg(F.first("words").alias("words"), F.count_distinct("id").alias("n")))
 
     templates = leaf_templates(shared)
-    agreeing = F.size(F.filter(F.arrays_zip("words", "template"), lambda x: x["words"] == x["template"]))
+    agreeing = F.size(F.filter(F.arrays_zip("words", "template"), lambda x: (x["words"] == x["template"]) & (x["words"] != 0)))
     fitting = shared.join(templates, "leaf").where(agreeing >= F.size("words") * FIXED).select("whole", F.col("leaf").alias("template_id"))
     exact = shared.where(F.col("n") >= least).select("whole", F.col("whole").alias("template_id"))
     recurring = fitting.union(exact).groupBy("whole").agg(F.min("template_id").alias("template_id"))
@@ -114,12 +121,12 @@ def leaf_templates(shared: DataFrame) -> DataFrame:
     """Each leaf's ``template``: the word most of its lines agree on at every place, or null for a variable field.
 
     ``shared`` has one row per distinct generalised line with its number of documents
-    ``n``. Leaves whose lines agree on too few places have no template.
+    ``n``. Leaves whose lines agree on too few literal words have no template.
     """
     words = shared.select("leaf", "n", F.posexplode("words").alias("place", "word")).groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
     best = words.groupBy("leaf", "place").agg(F.max(F.struct("n", "word")).alias("best"), F.sum("n").alias("all"))
     word = F.when(F.col("best.n") >= F.col("all") * AGREEMENT, F.col("best.word"))
     rows = best.select("leaf", F.struct("place", word.alias("word")).alias("at")).groupBy("leaf").agg(F.array_sort(F.collect_list("at")).alias("at"))
     template = F.transform("at", lambda x: x["word"])
-    fixed = F.size(F.filter(template, lambda w: w.isNotNull()))
+    fixed = F.size(F.filter(template, lambda w: w != 0))
     return rows.where(fixed >= F.size("at") * FIXED).select("leaf", template.alias("template"))

@@ -105,6 +105,14 @@ def test_recurring_lines_stay_once(spark):
     assert found[8]["text"] is None and found[9]["text"] == ""
 
 
+def test_rows_of_numbers_recur_only_as_exact_text(spark):
+    # Made-up measurements: every document has its own, and one row that all share.
+    rows = [(i, f"{i}.5 1{i}.1 {i * i}\n2019 7 33\n{i} {i + 1} of {i + 2} {i + 3}") for i in range(8)]
+    found = by_id(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[0]["text"] == rows[0][1]
+    assert all(found[i]["text"] == rows[i][1].replace("\n2019 7 33", "") for i in range(1, 8))
+
+
 def test_shards_are_even_and_stable():
     names = [f"s{i}" for i in range(10)]
     full, fewer = sharding.fill_slots(names, 4099), sharding.fill_slots(names[:-1], 4099)
