@@ -5,7 +5,7 @@ max-pooled over the whole text and feed a logistic output. Training is plain
 stochastic gradient descent in numpy. Afterwards every filter's response to every
 embedding is tabulated, so scoring a text of any length is table look-ups and sums.
 
-Each language has its own decision threshold, chosen on training rows the network
+Each language has its own decision threshold, chosen on all labelled rows the network
 did not fit, and scores are rescaled so that 0.5 is that threshold. The language
 comes from the text's function words, never from a stored column.
 """
@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 
 from cellcohort.llm.words import LETTERS_DIGITS, split_words
 
-#: Most labelled rows used for training, those with the lowest hash of their key.
+#: Most labelled rows that the network is fitted on, those with the lowest hash of their key.
 TRAINING_ROWS = 6000
+#: One labelled row in so many is never fitted, so that small tables have rows for the thresholds too.
+SPARE = 5
+#: Parts of equal width that scores are counted in to choose thresholds.
+SCORE_BINS = 1000
 #: Most words of a training text that reach the driver, evenly spread runs of a longer one.
 TRAINING_WORDS = 4000
 BUCKET_BITS = 22
@@ -76,10 +80,8 @@ def pooled(ids: np.ndarray, responses: list[np.ndarray], bias: np.ndarray) -> tu
     return np.maximum(np.concatenate(tops) + bias, 0), places
 
 
-def train_network(
-    texts: list[np.ndarray], labels: np.ndarray, languages: np.ndarray, size: int = 8, filters: int = 4, epochs: int = 6, seed: int = 1
-) -> Network:
-    """Fit the network on texts given as word buckets; every fifth one only sets the thresholds."""
+def train_network(texts: list[np.ndarray], labels: np.ndarray, size: int = 8, filters: int = 4, epochs: int = 6, seed: int = 1) -> Network:
+    """Fit the network on texts given as word buckets; every threshold is 0.5."""
     rng = np.random.default_rng(seed)
     seen = np.concatenate([np.unique(t) for t in texts] or [np.zeros(0, dtype=np.int64)])
     common, counts = np.unique(seen, return_counts=True)
@@ -93,7 +95,7 @@ def train_network(
     kernels = [rng.normal(0, size**-0.5, (width, size, filters)) for width in WIDTHS]
     bias, output = np.zeros(filters * len(WIDTHS)), np.abs(rng.normal(0.5, 0.1, filters * len(WIDTHS)))
     ids = [rows[t].astype(np.int64) for t in texts]
-    fitted = [i for i in range(len(ids)) if i % 5 and len(ids[i])]
+    fitted = [i for i in range(len(ids)) if len(ids[i])]
     share = float(np.mean(labels)) if len(labels) else 0.5
     offset = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
     tabulate = lambda: [(embedding @ kernel[j]).astype(np.float32) for kernel in kernels for j in range(len(kernel))]
@@ -115,25 +117,22 @@ def train_network(
                     kernel[j] -= 0.1 * rate * embedding[at[j]].T * own
                     np.subtract.at(embedding, at[j], rate * change)
             embedding[0] = 0
-    net = Network(rows, tabulate(), bias, output, offset, np.full(len(FUNCTION_WORDS) + 1, 0.5))
-    raw = np.array([raw_score(net, t) for t in texts])
-    spare = np.arange(len(texts)) % 5 == 0
-    overall = best_threshold(raw[spare], labels[spare], 0.5)
-    net.thresholds = np.array([best_threshold(raw[spare & (languages == k)], labels[spare & (languages == k)], overall) for k in range(len(net.thresholds))])
-    return net
+    return Network(rows, tabulate(), bias, output, offset, np.full(len(FUNCTION_WORDS) + 1, 0.5))
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray, otherwise: float) -> float:
-    """The cut with the highest F1, midway between two scores; ``otherwise`` with fewer than ten positives."""
-    if labels.sum() < 10:
+def best_threshold(counts: np.ndarray, otherwise: float) -> float:
+    """The cut with the highest F1, midway between two filled bins; ``otherwise`` with fewer than ten positives.
+
+    ``counts`` has a row for each score bin with its number of negatives and positives.
+    """
+    positives = counts[:, 1].sum()
+    if positives < 10:
         return otherwise
-    order = np.argsort(-scores, kind="stable")
-    hits = np.cumsum(labels[order])
-    quality = 2 * hits / (np.arange(1, len(hits) + 1) + labels.sum())
-    ranked = scores[order]
-    quality[:-1][ranked[:-1] == ranked[1:]] = 0
-    at = int(quality.argmax())
-    return float(np.clip((ranked[at] + ranked[min(at + 1, len(ranked) - 1)]) / 2, 0.02, 0.98))
+    filled = np.flatnonzero(counts.sum(axis=1))[::-1]
+    above = np.cumsum(counts[filled], axis=0)
+    at = int((2 * above[:, 1] / (above.sum(axis=1) + positives)).argmax())
+    below = filled[at + 1] + 1 if at + 1 < len(filled) else filled[at]
+    return float(np.clip((filled[at] + below) / 2 / len(counts), 0.02, 0.98))
 
 
 def raw_score(net: Network, words: np.ndarray) -> float:
@@ -151,40 +150,68 @@ def text_language(hashes: np.ndarray, known: list[np.ndarray]) -> int:
     return int(np.argmax(hits)) if max(hits) else len(known)
 
 
+def judged(net: Network, texts: pa.Array, known: list[np.ndarray]) -> Iterator[tuple[float, int]]:
+    """The network's own output for every text, and the index of the text's language."""
+    words = split_words(texts, LETTERS_DIGITS)
+    for a, b in zip(words.first[:-1], words.first[1:]):
+        own = words.hashes[a:b]
+        yield raw_score(net, buckets(own)), text_language(own, known)
+
+
+def language_thresholds(rows: DataFrame, labels: DataFrame, network: Network) -> np.ndarray:
+    """The best threshold of each language over the ``text`` of ``rows`` whose ``id`` has a ``label`` in ``labels``.
+
+    A language with fewer than ten toxic rows gets the best one over all languages.
+    Texts are scored before the join, so that only their scores are moved.
+    """
+    sent = rows.sparkSession.sparkContext.broadcast(network)
+
+    def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net, known = sent.value, function_word_hashes()
+        for batch in batches:
+            found = [(min(int(score * SCORE_BINS), SCORE_BINS - 1), language) for score, language in judged(net, batch.column("text"), known)]
+            bins, languages = (pa.array([x[k] for x in found], pa.int32()) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), languages, bins], names=["id", "language", "bin"])
+
+    counts = np.zeros((len(network.thresholds), SCORE_BINS, 2))
+    scored = rows.where("id is not null").mapInArrow(binned, f"id {rows.schema['id'].dataType.simpleString()}, language int, bin int")
+    for r in scored.join(labels, "id").groupBy("language", "bin", "label").count().collect():
+        counts[r["language"], r["bin"], r["label"]] = r["count"]
+    overall = best_threshold(counts.sum(axis=0), 0.5)
+    return np.array([best_threshold(own, overall) for own in counts])
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", max_rows: int = TRAINING_ROWS) -> Network:
     """A network fitted on the texts of at most ``max_rows`` rows of ``labels``, those whose ``key`` hashes lowest.
 
+    All other rows of ``labels`` are scored by it and set the thresholds.
     Rows without a key, a text or a label of 0 or 1 teach nothing. Without any row
     left, every text gets the same score.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = function_word_hashes()
         for batch in batches:
             words = split_words(batch.column("text"), LETTERS_DIGITS)
-            languages, packed = [], []
+            packed = []
             for a, b in zip(words.first[:-1], words.first[1:]):
                 own = words.hashes[a:b]
-                languages.append(text_language(own, known))
                 if len(own) > TRAINING_WORDS:
                     runs = np.linspace(0, len(own) - 100, TRAINING_WORDS // 100).astype(int)
                     own = np.concatenate([own[r : r + 100] for r in runs])
                 packed.append(buckets(own).astype("<i4").tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), pa.array(languages, pa.int32()), pa.array(packed, pa.binary())], names=["label", "language", "words"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(packed, pa.binary())], names=["label", "words"])
 
     known = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")).where("id is not null and label in (0, 1)")
-    chosen = known.orderBy(F.xxhash64("id"), "id", "label").limit(max_rows)
+    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(SPARE)) != 0).orderBy(F.xxhash64("id"), "id", "label").limit(max_rows)
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("text is not null")
     some = rows.join(F.broadcast(chosen), "id").select("text", "label")
-    found = sorted(some.mapInArrow(hashed, "label int, language int, words binary").collect(), key=lambda r: (bytes(r["words"]), r["label"]))
+    found = sorted(some.mapInArrow(hashed, "label int, words binary").collect(), key=lambda r: (bytes(r["words"]), r["label"]))
     order = np.random.default_rng(0).permutation(len(found))
-    return train_network(
-        [np.frombuffer(found[i]["words"], dtype="<i4").astype(np.int64) for i in order],
-        np.array([found[i]["label"] for i in order], dtype=float),
-        np.array([found[i]["language"] for i in order], dtype=int),
-    )
+    texts = [np.frombuffer(found[i]["words"], dtype="<i4").astype(np.int64) for i in order]
+    network = train_network(texts, np.array([found[i]["label"] for i in order], dtype=float))
+    others = known.join(F.broadcast(chosen), "id", "left_anti")
+    network.thresholds = language_thresholds(rows, others, network)
+    return network
 
 
 def score_toxicity(docs: DataFrame, network: Network, text: str = "text") -> DataFrame:
@@ -199,11 +226,9 @@ def score_toxicity(docs: DataFrame, network: Network, text: str = "text") -> Dat
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         net, known = sent.value, function_word_hashes()
         for texts in batches:
-            words = split_words(pa.array(texts, pa.large_string(), from_pandas=True), LETTERS_DIGITS)
             out = np.zeros(len(texts))
-            for k, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-                own = words.hashes[a:b]
-                score, cut = raw_score(net, buckets(own)), net.thresholds[text_language(own, known)]
+            for k, (score, language) in enumerate(judged(net, pa.array(texts, pa.large_string(), from_pandas=True), known)):
+                cut = net.thresholds[language]
                 out[k] = score / cut / 2 if score < cut else 0.5 + (score - cut) / (1 - cut) / 2
             yield pd.Series(out)
 

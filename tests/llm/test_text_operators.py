@@ -96,6 +96,16 @@ def test_toxicity_learns_telling_words(spark):
     assert all(0 <= r["toxicity"] <= 1 for r in found.values()) and len(found) == 602
 
 
+def test_toxicity_thresholds_come_from_all_other_labels(spark):
+    # Made-up texts; those in Spanish have too few toxic labels for a threshold of their own.
+    texts = [f"{'el los' if i % 20 == 0 else 'the of'} {WORDS[i % 50]} {'vile ' if i % 3 == 0 else ''}{WORDS[i % 7]}" for i in range(500)]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(500)], "doc_id long, toxic int")
+    network = toxicity.train_toxicity(docs, labels, max_rows=40)
+    german, english, spanish, french, unknown = network.thresholds
+    assert english != 0.5 and german == spanish == french == unknown != 0.5
+
+
 def test_recurring_lines_stay_once(spark):
     footer = "Copyright {} by the makers of this page all rights reserved"
     rows = [(i, f"Own text number{'x' * i} here\n{footer.format(2000 + i)}\n\nlast{'y' * i}") for i in range(8)] + [(8, None), (9, "")]
