@@ -29,8 +29,6 @@ TRAINING_ROWS = 6000
 SPARE = 5
 #: Parts of equal width that scores are counted in to choose thresholds.
 SCORE_BINS = 1000
-#: Most words of a training text that reach the driver, evenly spread runs of a longer one.
-TRAINING_WORDS = 4000
 BUCKET_BITS = 22
 WIDTHS = (1, 2, 3)
 #: Step size of the first epoch; output layer and filters take a tenth of it.
@@ -94,7 +92,7 @@ def train_network(texts: list[np.ndarray], labels: np.ndarray, size: int = 8, fi
     embedding[0] = 0
     kernels = [rng.normal(0, size**-0.5, (width, size, filters)) for width in WIDTHS]
     bias, output = np.zeros(filters * len(WIDTHS)), np.abs(rng.normal(0.5, 0.1, filters * len(WIDTHS)))
-    ids = [rows[t].astype(np.int64) for t in texts]
+    ids = [rows[t] for t in texts]
     fitted = [i for i in range(len(ids)) if len(ids[i])]
     share = float(np.mean(labels)) if len(labels) else 0.5
     offset = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
@@ -184,7 +182,8 @@ def language_thresholds(rows: DataFrame, labels: DataFrame, network: Network) ->
 def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", max_rows: int = TRAINING_ROWS) -> Network:
     """A network fitted on the texts of at most ``max_rows`` rows of ``labels``, those whose ``key`` hashes lowest.
 
-    All other rows of ``labels`` are scored by it and set the thresholds.
+    Whole texts are fitted, four bytes a word on the driver. All other rows of
+    ``labels`` are scored by the network and set the thresholds.
     Rows without a key, a text or a label of 0 or 1 teach nothing. Without any row
     left, every text gets the same score.
     """
@@ -192,13 +191,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = split_words(batch.column("text"), LETTERS_DIGITS)
-            packed = []
-            for a, b in zip(words.first[:-1], words.first[1:]):
-                own = words.hashes[a:b]
-                if len(own) > TRAINING_WORDS:
-                    runs = np.linspace(0, len(own) - 100, TRAINING_WORDS // 100).astype(int)
-                    own = np.concatenate([own[r : r + 100] for r in runs])
-                packed.append(buckets(own).astype("<i4").tobytes())
+            packed = [buckets(words.hashes[a:b]).astype("<i4").tobytes() for a, b in zip(words.first[:-1], words.first[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(packed, pa.binary())], names=["label", "words"])
 
     known = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")).where("id is not null and label in (0, 1)")
@@ -207,7 +200,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     some = rows.join(F.broadcast(chosen), "id").select("text", "label")
     found = sorted(some.mapInArrow(hashed, "label int, words binary").collect(), key=lambda r: (bytes(r["words"]), r["label"]))
     order = np.random.default_rng(0).permutation(len(found))
-    texts = [np.frombuffer(found[i]["words"], dtype="<i4").astype(np.int64) for i in order]
+    texts = [np.frombuffer(found[i]["words"], dtype="<i4") for i in order]
     network = train_network(texts, np.array([found[i]["label"] for i in order], dtype=float))
     others = known.join(F.broadcast(chosen), "id", "left_anti")
     network.thresholds = language_thresholds(rows, others, network)

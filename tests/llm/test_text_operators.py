@@ -106,6 +106,15 @@ def test_toxicity_thresholds_come_from_all_other_labels(spark):
     assert english != 0.5 and german == spanish == french == unknown != 0.5
 
 
+def test_toxicity_learns_from_every_part_of_long_texts(spark):
+    # Made-up texts of 6,000 words, of which a toxic one has a single telling word.
+    texts = [" ".join(["vile" if k == 120 and i % 2 else WORDS[(i + k) % 50] for k in range(6000)]) for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (300, "w1 vile w2"), (301, "w1 w2")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int")
+    found = by_id(toxicity.score_toxicity(docs.where("doc_id >= 300"), toxicity.train_toxicity(docs, labels)))
+    assert found[301]["toxicity"] < 0.5 <= found[300]["toxicity"]
+
+
 def test_recurring_lines_stay_once(spark):
     footer = "Copyright {} by the makers of this page all rights reserved"
     rows = [(i, f"Own text number{'x' * i} here\n{footer.format(2000 + i)}\n\nlast{'y' * i}") for i in range(8)] + [(8, None), (9, "")]
