@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcohort.llm import bpe, decontamination, language, licences, line_templates, neighbours, personal_data, sharding, similarity, toxicity
+from cellcohort.llm import (
+    bpe,
+    byte_pairs,
+    decontamination,
+    hard_negatives,
+    language,
+    licences,
+    line_templates,
+    neighbours,
+    personal_data,
+    ranked_search,
+    sharding,
+    similarity,
+    toxicity,
+)
 from cellcohort.sources.tables import read_table
 
 
@@ -116,3 +130,29 @@ def licence_places(spark: SparkSession, data_dir: str) -> DataFrame:
         licences.licence_names(F.col("licences")).alias("labels"),
         licences.notice_share(F.col("licences"), F.col("n_words")).alias("score"),
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their words."""
+    return ranked_search.search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def byte_ranks() -> str:
+    """The rank file for many languages in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-level token ids, and the digest of what they decode to."""
+    found = byte_pairs.encode_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"), byte_ranks(), decoded=True)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return found.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded_bytes", 256).alias("decoded_sha256")
+    )
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, after every seventh vector's label moved on by one of ten."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 50 == 0)

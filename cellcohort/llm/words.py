@@ -7,6 +7,7 @@ cut between words, so memory does not follow the length of a text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
+#: Texts that are worked through together take so many bytes, unless one alone takes more.
+SLICE_BYTES = 1 << 22
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -24,6 +27,17 @@ LETTERS_DIGITS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 NOT_BLANK = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 
 
+def sliced(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut into runs of rows whose texts take about ``size`` bytes at most."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            stop = max(int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")), at + 1)
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 def mix(x: np.ndarray | int, salt: int = 0) -> np.ndarray:
     """A bijective scrambling of 64-bit integers (the splitmix64 finaliser)."""
     with np.errstate(over="ignore"):
