@@ -28,12 +28,11 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 #: White space by Unicode's definition, which Python's own ``\s`` exceeds by four separators.
 _BLANK = r"\t-\r \x85\xa0  -     　"
 #: A text can be cut before white space that follows anything else, as no word spans that place.
-_CHUNK = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
 _BREAK = re.compile(f"(?<=[^{_BLANK}])(?=[{_BLANK}])")
 
 #: Characters, and tokens to decode, that are worked through at once.
 BLOCK = 1 << 22
-KNOWN_CHUNKS = 1 << 19
+KNOWN_WORDS = 1 << 20
 #: Runs of bytes above this length are contracted in many places at once.
 LONG_RUN = 96
 
@@ -59,7 +58,7 @@ WITH RECURSIVE tokens AS (
     ) AS merged
     LEFT JOIN pairs ON merged.token = a AND next_token = b
 )
-SELECT pos, token FROM (SELECT *, max(step) OVER (PARTITION BY run) AS last FROM tokens) WHERE step = last ORDER BY pos
+SELECT pos, token FROM tokens JOIN (SELECT run, max(step) AS step FROM tokens GROUP BY run) USING (run, step) ORDER BY pos
 """
 
 #: The same for long runs. All places of the lowest rank are contracted in one step.
@@ -171,15 +170,12 @@ class PairCoder:
         packed, cuts = token.tobytes(), (4 * np.searchsorted(pos, ends)).tolist()
         return [packed[a:b] for a, b in zip([0, *cuts], cuts)]
 
-    def learn(self, chunks: set[str]) -> None:
-        """Work out the token ids of new pieces of text."""
-        split = {c: [w.encode("utf-8", "replace") for w in self.words.findall(c)] for c in chunks}
-        words = {w for own in split.values() for w in own}
-        whole = {w: self.ranks[w].to_bytes(4, "little") for w in words if w in self.ranks}
-        others = [*(words - whole.keys())]
-        if others:
-            whole.update(zip(others, self.merge(others)))
-        self.known.update((c, b"".join(map(whole.__getitem__, own))) for c, own in split.items())
+    def learn(self, words: list[str]) -> None:
+        """Work out the token ids of new words."""
+        raw = [w.encode("utf-8", "replace") for w in words]
+        others = [w for w in raw if w not in self.ranks]
+        merged = iter(self.merge(others) if others else [])
+        self.known.update((w, self.ranks[r].to_bytes(4, "little") if r in self.ranks else next(merged)) for w, r in zip(words, raw))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Packed token ids (little-endian, four bytes each) of whole texts; none for a null text."""
@@ -187,10 +183,10 @@ class PairCoder:
         held: list[tuple[int, list[str]]] = []
 
         def work_off() -> None:
-            chunks = set().union(*(c for _, c in held))
-            if len(self.known) + len(chunks) > KNOWN_CHUNKS:
+            words = set().union(*(own for _, own in held))
+            if len(self.known) + len(words) > KNOWN_WORDS:
                 self.known.clear()
-            self.learn(chunks - self.known.keys())
+            self.learn([*(words - self.known.keys())])
             for row, own in held:
                 out[row].append(b"".join(map(self.known.__getitem__, own)))
             held.clear()
@@ -199,7 +195,7 @@ class PairCoder:
         for row, text in enumerate(texts):
             out.append([])
             for block in blocks(text or ""):
-                held.append((row, _CHUNK.findall(block)))
+                held.append((row, self.words.findall(block)))
                 size += len(block)
                 if size >= BLOCK:
                     work_off()

@@ -52,7 +52,7 @@ def test_an_empty_table_has_no_tokens(spark):
 
 
 def test_a_full_memory_of_words_changes_nothing(monkeypatch, library):
-    monkeypatch.setattr("cellcohort.llm.byte_pairs.KNOWN_CHUNKS", 3)
+    monkeypatch.setattr("cellcohort.llm.byte_pairs.KNOWN_WORDS", 3)
     monkeypatch.setattr("cellcohort.llm.byte_pairs.BLOCK", 16)
     with open(byte_ranks(), "rb") as file:
         coder = PairCoder(file.read())
