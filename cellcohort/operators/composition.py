@@ -65,23 +65,26 @@ def unpivot_counts(sheet: DataFrame, ids: Sequence[str], populations: Sequence[s
     return sheet.unpivot(list(ids), list(populations), "population", "count")
 
 
-def frequency_summary(current: DataFrame, populations: Sequence[str] = CORE_POPULATIONS) -> DataFrame:
+def frequency_summary(
+    current: DataFrame, populations: Sequence[str] = CORE_POPULATIONS, attributes: Sequence[str] = SUMMARY_ATTRIBUTES
+) -> DataFrame:
     """One row per current sample and population with count, total and percentage.
 
     ``percentage = round(100 * count / total_count, 6)``, halves away from zero,
     NULL when the count is NULL or the total is 0 or NULL. Totals cover the
     listed populations of the sample and are computed before any filter on
     population, so a later population filter does not change them.
+    ``attributes`` are carried along from the sheet.
     """
     wide = with_core_total(current, populations)
-    long = unpivot_counts(wide, ("sample", "total_count") + SUMMARY_ATTRIBUTES, populations)
+    long = unpivot_counts(wide, ("sample", "total_count", *attributes), populations)
     return long.select(
         "sample",
         "total_count",
         "population",
         F.col("count").cast("long").alias("count"),
         percentage("count", "total_count").alias("percentage"),
-        *SUMMARY_ATTRIBUTES,
+        *attributes,
     )
 
 

@@ -9,10 +9,10 @@ only when they are needed:
 
 1. ``latest``: ``max(received_at)`` per sample, a hash aggregate over two
    narrow columns with map-side combining.
-2. A left-semi join of the (optionally filtered) sheet with ``latest`` on
-   ``(sample, received_at)``, then one row per ``(sample, received_at)``.
-   The de-duplication reuses the join's hash partitioning, so it adds no
-   shuffle.
+2. A left-semi join of the (optionally filtered) sheet with ``latest`` on the
+   sample, then one row per ``(sample, received_at)``. The instant is a further
+   condition and no join key, so the join and the de-duplication both reuse the
+   partitioning by sample.
 
 A cohort filter passed as ``where`` is applied to the sheet before the join;
 because copies are identical, filtering before or after the reduction gives
@@ -41,9 +41,9 @@ def current_rows(
 
     ``where`` restricts the result to current rows that satisfy it.
     """
-    latest = latest_deliveries(sheet, key, order)
+    latest = latest_deliveries(sheet, key, order).select(F.col(key).alias("_key"), F.col(order).alias("_latest"))
     rows = sheet if where is None else sheet.where(where)
-    current = rows.join(latest, [key, order], "left_semi")
+    current = rows.join(latest, (F.col(key) == F.col("_key")) & (F.col(order) >= F.col("_latest")), "left_semi")
     return current.dropDuplicates([key, order]).select(*sheet.columns)
 
 

@@ -3,9 +3,8 @@
 Study columns are bound by header name, in whatever order they appear; other
 columns are ignored. Every field is read as text first, so a missing-value
 token becomes NULL before any cast: empty fields and ``NA``, ``N/A``, ``NaN``,
-``null`` and ``None`` (but not ``none``). Integer columns are then cast with
-``try_cast``; a value that is not an integer is a load violation that
-:func:`wide_csv_violations` reports instead of keeping silently. Fields are
+``null`` and ``None`` (but not ``none``). Integer columns are then cast; text that
+is no integer stops the read, and :func:`wide_csv_violations` lists it. Fields are
 RFC 4180 quoted (a quote inside a field is doubled) and may span lines.
 """
 
@@ -13,8 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from cellcohort.study import INTEGER_COLUMNS, STUDY_COLUMNS
 
@@ -22,20 +22,36 @@ from cellcohort.study import INTEGER_COLUMNS, STUDY_COLUMNS
 MISSING_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "NaN", "null", "None")
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of a header CSV as text, white space kept, missing-value tokens as NULL."""
-    raw = (
+#: Holds a line whose number of fields differs from the header's.
+MALFORMED = "_malformed_line"
+
+
+def read_csv_text(spark: SparkSession, path: str, keep_malformed: bool = False) -> DataFrame:
+    """Every column of a header CSV as text, white space kept, missing-value tokens as NULL.
+
+    With ``keep_malformed``, the column ``MALFORMED`` has the text of lines with too many
+    or too few fields.
+    """
+    reader = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    return raw.select(
-        *[F.when(~F.col(f"`{c}`").isin(*MISSING_TOKENS), F.col(f"`{c}`")).alias(c) for c in raw.columns]
     )
+    raw = reader.csv(path)
+    columns = raw.columns
+    if keep_malformed:
+        schema = StructType(raw.schema.fields).add(MALFORMED, StringType())
+        raw = reader.schema(schema).option("columnNameOfCorruptRecord", MALFORMED).csv(path)
+    texts = [F.when(~F.col(f"`{c}`").isin(*MISSING_TOKENS), F.col(f"`{c}`")).alias(c) for c in columns]
+    return raw.select(*texts, *([MALFORMED] if keep_malformed else []))
+
+
+def not_integer(column: str) -> Column:
+    """Whether a text column holds something that is no integer."""
+    return F.col(column).isNotNull() & F.col(column).try_cast("long").isNull()
 
 
 def missing_columns(text: DataFrame, columns: Sequence[str] = STUDY_COLUMNS) -> list[str]:
@@ -43,14 +59,23 @@ def missing_columns(text: DataFrame, columns: Sequence[str] = STUDY_COLUMNS) ->
     return [c for c in columns if c not in text.columns]
 
 
-def typed_sheet(text: DataFrame, columns: Sequence[str] = STUDY_COLUMNS) -> DataFrame:
-    """The study columns of a text frame, integer columns cast to long (non-integers become NULL)."""
+def typed_sheet(text: DataFrame, columns: Sequence[str] = STUDY_COLUMNS, in_place: int | None = None) -> DataFrame:
+    """The study columns of a text frame, integer columns as long.
+
+    A sheet without one of the columns is refused. Text that is no integer stops the
+    evaluation with an error naming column and text, or reads as ``in_place`` if given.
+    """
     absent = missing_columns(text, columns)
     if absent:
         raise ValueError(f"sheet lacks study columns: {', '.join(absent)}")
-    return text.select(
-        *[F.col(c).try_cast("long").alias(c) if c in INTEGER_COLUMNS else F.col(c) for c in columns]
-    )
+
+    def typed(c: str) -> Column:
+        if c not in INTEGER_COLUMNS:
+            return F.col(c)
+        refused = F.raise_error(F.concat(F.lit(f"column {c} of the sheet holds text that is no integer: "), F.col(c)))
+        return F.when(not_integer(c), refused if in_place is None else F.lit(in_place)).otherwise(F.col(c).try_cast("long")).cast("long").alias(c)
+
+    return text.select(*map(typed, columns))
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -74,7 +99,7 @@ def wide_csv_violations(text: DataFrame, columns: Sequence[str] = STUDY_COLUMNS)
         return absent
     bad = F.array(
         *[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), (F.col(c).isNotNull() & F.col(c).try_cast("long").isNull()).alias("hit"))
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), not_integer(c).alias("hit"))
             for c in ints
         ]
     )

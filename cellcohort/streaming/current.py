@@ -1,18 +1,15 @@
 """The current count table and the responder comparison, maintained from a stream of deliveries.
 
-A streaming aggregation keeps, per sample, the study columns of its delivery
-with the latest ``received_at`` (``max`` over a struct that leads with
-``received_at``). The result does not depend on arrival order or on how the
-stream is cut into micro-batches, so late rows are never dropped and no
-watermark is needed; the state holds one row per sample and lives in the
-checkpoint, which a restarted query resumes from.
-
-Each micro-batch's updated samples are written by ``foreachBatch`` to a
-change-log folder named after the micro-batch id. A replayed micro-batch
-overwrites its own folder, so a restart neither loses nor doubles updates.
-The current table is the change log merged on read: per sample, the latest
-state row wins. After each micro-batch an optional callback publishes
-results computed from the merged table.
+The table keeps one row per sample, that of its latest delivery, dealt into buckets by
+the sample's hash. Each micro-batch reads only the buckets it touches, merges its rows
+into them and writes them anew, so it replaces rows by sample and thereby the counts
+by sample and population. Rows may arrive late or in any order.
+
+A micro-batch writes to a folder of its own, and readers take each bucket from the
+latest complete folder that has it. A replayed micro-batch starts from the buckets of
+earlier ones and overwrites its folder, so a restart neither loses nor doubles rows.
+A folder's buckets are removed once two later micro-batches are through, if this run
+wrote them. After each micro-batch an optional callback publishes results.
 """
 
 from __future__ import annotations
@@ -24,57 +21,88 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellcohort.sources.files import matching, remove_folder
+from cellcohort.sources.staging import short_lived
 from cellcohort.study import CORE_POPULATIONS
 
 CURRENT_COUNT_COLUMNS = ("sample", "population", "count", "received_at", "batch")
+#: Must stay the same for the life of a table.
+DEFAULT_BUCKETS = 64
 
 
 def state_columns(columns: list[str]) -> list[str]:
-    """Columns kept in the per-sample state: all but the key and the free-text note, arrival first."""
+    """Columns kept per sample: all but the key and the free-text note, arrival first."""
     rest = [c for c in columns if c not in ("sample", "received_at", "note")]
     return ["received_at", *rest]
 
 
 def latest_per_sample(rows: DataFrame) -> DataFrame:
-    """Per sample, the state columns of its latest delivery (batch or streaming)."""
+    """Per sample, the kept columns of its latest delivery."""
     cols = state_columns(rows.columns)
     latest = rows.groupBy("sample").agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("_s"))
     return latest.select("sample", *[F.col(f"_s.{c}").alias(c) for c in cols])
 
 
+def bucket_folders(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, str]:
+    """Each bucket's latest complete folder, of micro-batches below ``before`` if given."""
+    number = lambda path, name: int(path.split(f"/{name}=")[1].split("/")[0])
+    complete = {number(path, "micro_batch") for path in matching(spark, os.path.join(table_dir, "rows", "micro_batch=*", "_SUCCESS"))}
+    found = {}
+    for path in matching(spark, os.path.join(table_dir, "rows", "micro_batch=*", "bucket=*")):
+        turn = number(path, "micro_batch")
+        if turn in complete and (before is None or turn < before):
+            found[number(path, "bucket")] = path
+    return found
+
+
 def start_current_rows(
     stream: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
     publish: Callable[[SparkSession, str, int], None] | None = None,
     available_now: bool = True,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Start maintaining the current rows of ``stream`` under ``table_dir``.
 
-    ``publish(spark, table_dir, batch_id)`` runs after each micro-batch's
-    updates are written. With ``available_now`` the query processes what is
-    there and stops; otherwise it runs until stopped.
+    ``publish(spark, table_dir, batch_id)`` runs after each micro-batch is merged.
+    With ``available_now`` the query processes what is there and stops; otherwise it
+    runs until stopped.
     """
-    updates = latest_per_sample(stream)
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_dir, "changes", f"batch_id={batch_id}"))
+    written: set[str] = set()
+    replaced: list[str] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        while replaced:
+            remove_folder(spark, replaced.pop())
+        new = latest_per_sample(batch).withColumn("bucket", F.pmod(F.xxhash64("sample"), F.lit(buckets)).cast("int")).persist()
+        try:
+            touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+            stored = bucket_folders(spark, table_dir, before=batch_id)
+            old = [stored[b] for b in touched if b in stored]
+            rows = new.drop("bucket")
+            if old:
+                rows = latest_per_sample(rows.unionByName(spark.read.schema(rows.schema).parquet(*old)))
+            folder = os.path.join(table_dir, "rows", f"micro_batch={batch_id:012d}")
+            placed = rows.withColumn("bucket", F.pmod(F.xxhash64("sample"), F.lit(buckets)).cast("int"))
+            placed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        finally:
+            new.unpersist()
+        replaced.extend(path for path in old if path in written)
+        written.difference_update(replaced)
+        written.update(path for path in bucket_folders(spark, table_dir).values() if f"micro_batch={batch_id:012d}" in path)
         if publish is not None:
-            publish(batch.sparkSession, table_dir, batch_id)
+            publish(spark, table_dir, batch_id)
 
-    writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(write_updates)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The change log merged on read: one current row per sample."""
-    changes = spark.read.parquet(os.path.join(table_dir, "changes")).drop("batch_id")
-    return latest_per_sample(changes)
+    """The stored table: one current row per sample."""
+    return spark.read.parquet(*bucket_folders(spark, table_dir).values())
 
 
 def current_counts(current: DataFrame) -> DataFrame:
@@ -86,15 +114,16 @@ def current_counts(current: DataFrame) -> DataFrame:
 
 
 def publish_responder_comparison(spark: SparkSession, table_dir: str, batch_id: int) -> None:
-    """Recompute the responder comparison from the merged current rows and publish it."""
+    """Recompute the responder comparison from the current rows and publish it."""
     from cellcohort.operators.cohort import RESPONDER_COHORT
     from cellcohort.operators.composition import SUMMARY_COLUMNS, frequency_summary
     from cellcohort.plans.comparison import compare_responders
 
     current = read_current_rows(spark, table_dir).where(RESPONDER_COHORT.predicate())
-    rows = frequency_summary(current).select(*SUMMARY_COLUMNS)
-    table = compare_responders(rows, ["population"]).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    table.write.mode("overwrite").parquet(os.path.join(table_dir, "responder_comparison"))
+    with short_lived(spark):
+        rows = frequency_summary(current).select(*SUMMARY_COLUMNS)
+        table = compare_responders(rows, ["population"]).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        table.write.mode("overwrite").parquet(os.path.join(table_dir, "responder_comparison"))
 
 
 def read_published_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
