@@ -6,7 +6,9 @@ trees are fitted on those counts and scored as column expressions.
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -75,7 +77,8 @@ def boost(counts: Sequence[tuple[dict[str, int], float, float]], features: Seque
 
 
 def total(trees: Sequence[Tree], row: dict[str, int]) -> float:
-    return sum(t.value(row) for t in trees)
+    """The summed score, added in the order of :func:`total_column`, so that both are equal to the last bit."""
+    return functools.reduce(operator.add, (t.value(row) for t in trees), 0.0)
 
 
 def total_column(trees: Sequence[Tree], feature: Callable[[str], Column]) -> Column:
