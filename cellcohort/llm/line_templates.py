@@ -2,15 +2,18 @@
 
 A line's leaf in the tree is given by its number of words and its leading words,
 with letter case (A-Z) ignored and any word that holds a digit generalised (after
-He et al., 2017). Words are compared by 64-bit hashes. In a leaf that
-several documents reach, a place where most lines agree belongs to the template and
-the other places are variable fields. A line recurs when it fits its leaf's template,
-or when its generalised words are those of lines in several other documents. Only
-literal words speak for a template: a line with few of them, such as a row of
-numbers, recurs only where its exact text does.
+He et al., 2017). Words are compared by 64-bit hashes. In a leaf that several
+documents reach, a word that most lines have at its place belongs to the template;
+the other places are variable fields. A line recurs when it fits its leaf's template
+and its fields hold only numbers or words that recur at that place themselves, or when
+its generalised words are those of lines in several other documents. Only literal
+words speak for a template: a line with few of them, such as a row of numbers, recurs
+only where its exact text does. A long line recurs as soon as a second document has it
+word for word.
 
 Each template stays in the document with the smallest id that has it and is dropped
-everywhere else, so nothing that was said once is lost.
+everywhere else. Other documents then lose only what stands there too, but for
+numbers and for field values that several documents share.
 """
 
 from __future__ import annotations
@@ -30,14 +33,16 @@ LEADING_WORDS = 3
 LEAST_DOCUMENTS = 5
 #: Share of a leaf's lines that must agree on a word for it to be part of the template.
 AGREEMENT = 0.7
-#: Share of a line's words that a template must fix as literal words, and that the line must match.
+#: Share of a line's words that must belong to the template.
 FIXED = 0.8
+#: A line of so many words is never repeated by chance, so a second document is enough.
+LONG_LINE = 25
 #: Leaves that are sent to every executor instead of moving all lines to them.
 BROADCAST_LEAVES = 500_000
 
 
 def generalised(lines: DataFrame, with_words: bool = False) -> DataFrame:
-    """Each line that is not blank with its ``leaf`` in the tree and the hash of its ``whole`` generalised words.
+    """Each line that is not blank with its ``leaf`` in the tree, the hash of its ``whole`` generalised words and its ``size``.
 
     ``lines`` holds ``id``, ``line_hash`` and ``line``. ``with_words`` adds the
     generalised words themselves, 0 standing for one that holds a digit. A line with
@@ -68,13 +73,14 @@ def generalised(lines: DataFrame, with_words: bool = False) -> DataFrame:
                 "line_hash": line_hash,
                 "leaf": pa.array(np.where(telling, leaf, exact).view(np.int64)),
                 "whole": pa.array(np.where(telling, whole, exact).view(np.int64)),
+                "size": pa.array(n[used].astype(np.int32)),
             }
             if with_words:
                 columns["words"] = pa.ListArray.from_arrays(pa.array(np.append(first, len(words)).astype(np.int32)), pa.array(words.view(np.int64)))
             yield pa.RecordBatch.from_pydict(columns)
 
     id_type = lines.schema["id"].dataType.simpleString()
-    return lines.mapInArrow(parse, f"id {id_type}, line_hash long, leaf long, whole long" + ", words array<long>" * with_words)
+    return lines.mapInArrow(parse, f"id {id_type}, line_hash long, leaf long, whole long, size int" + ", words array<long>" * with_words)
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -95,13 +101,12 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     in_reached = generalised(lines, with_words=True).join(reached, "leaf", "left_semi")
     shared = staged(in_reached.groupBy("leaf", "whole").agg(F.first("words").alias("words"), F.count_distinct("id").alias("n")))
 
-    templates = leaf_templates(shared)
-    agreeing = F.size(F.filter(F.arrays_zip("words", "template"), lambda x: (x["words"] == x["template"]) & (x["words"] != 0)))
-    fitting = shared.join(templates, "leaf").where(agreeing >= F.size("words") * FIXED).select("whole", F.col("leaf").alias("template_id"))
-    exact = shared.where(F.col("n") >= least).select("whole", F.col("whole").alias("template_id"))
-    recurring = fitting.union(exact).groupBy("whole").agg(F.min("template_id").alias("template_id"))
+    recurring = shared.select("whole", "n").join(fitting_lines(shared, least), "whole", "left").where((F.col("n") >= least) | F.col("template_id").isNotNull())
+    recurring = recurring.groupBy("whole").agg(F.coalesce(F.min("template_id"), "whole").alias("template_id"))
+    repeated = several_documents(places.where(F.col("size") >= LONG_LINE), "line_hash", 2).withColumn("_repeated", F.col("line_hash"))
 
-    found = places.join(recurring, "whole")
+    found = places.join(recurring, "whole", "left").join(repeated, "line_hash", "left")
+    found = found.withColumn("template_id", F.coalesce("template_id", "_repeated")).where("template_id is not null")
     keepers = found.groupBy("template_id").agg(F.min("id").alias("keeper"))
     dropped = found.join(keepers, "template_id").where("id <> keeper").groupBy("id").agg(F.collect_set("line_hash").alias("_gone"))
 
@@ -117,16 +122,18 @@ def several_documents(places: DataFrame, by: str, least: int) -> DataFrame:
     return places.select(by, "id").distinct().groupBy(by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= least).select(by)
 
 
-def leaf_templates(shared: DataFrame) -> DataFrame:
-    """Each leaf's ``template``: the word most of its lines agree on at every place, or null for a variable field.
+def fitting_lines(shared: DataFrame, least: int) -> DataFrame:
+    """The ``whole`` hash of lines that fit the template of their leaf, which is their ``template_id``.
 
     ``shared`` has one row per distinct generalised line with its number of documents
-    ``n``. Leaves whose lines agree on too few literal words have no template.
+    ``n``. Every word must be a number or recur at its place in ``least`` documents, and
+    enough words must be those that most of the leaf's lines have there.
     """
-    words = shared.select("leaf", "n", F.posexplode("words").alias("place", "word")).groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
-    best = words.groupBy("leaf", "place").agg(F.max(F.struct("n", "word")).alias("best"), F.sum("n").alias("all"))
-    word = F.when(F.col("best.n") >= F.col("all") * AGREEMENT, F.col("best.word"))
-    rows = best.select("leaf", F.struct("place", word.alias("word")).alias("at")).groupBy("leaf").agg(F.array_sort(F.collect_list("at")).alias("at"))
-    template = F.transform("at", lambda x: x["word"])
-    fixed = F.size(F.filter(template, lambda w: w != 0))
-    return rows.where(fixed >= F.size("at") * FIXED).select("leaf", template.alias("template"))
+    words = shared.select("leaf", "whole", "n", F.posexplode("words").alias("place", "word"))
+    common = words.groupBy("leaf", "place", "word").agg(F.sum("n").alias("_held")).where((F.col("_held") >= least) | (F.col("word") == 0))
+    lines = shared.groupBy("leaf").agg(F.sum("n").alias("_lines"))
+    common = common.join(lines, "leaf").select("leaf", "place", "word", ((F.col("_held") >= F.col("_lines") * AGREEMENT) & (F.col("word") != 0)).alias("_fixed"))
+    found = words.join(common, ["leaf", "place", "word"]).groupBy("leaf", "whole").agg(F.count(F.lit(1)).alias("_common"), F.count_if("_fixed").alias("_fixed"))
+    sizes = shared.select("leaf", "whole", F.size("words").alias("_size"))
+    fits = (F.col("_common") == F.col("_size")) & (F.col("_fixed") >= F.col("_size") * FIXED)
+    return found.join(sizes, ["leaf", "whole"]).where(fits).select("whole", F.col("leaf").alias("template_id"))
