@@ -24,15 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcohort.llm.components import connected_components
-from cellcohort.llm.words import NOT_BLANK, mix, split_words
+from cellcohort.llm.words import NOT_BLANK, mix, sliced, split_words
 from cellcohort.sources.staging import staged
 
 #: Shingles are counted in so many buckets to tell frequent ones; slices of them are summed together.
 LOAD_BITS, SLICES = 18, 256
-#: Longs of a set's parity bits: bit ``i`` says whether an odd number of shingles hash to ``i``.
-PARITY = [f"odd{k}" for k in range(16)]
-#: Sets above this size also have a map of so many bits, as long texts fill the short one.
-LONG_SET, LONG_BITS = 1_500, 1 << 14
+#: Longs of a set's brief parity map: bit ``i`` says whether an odd number of shingles hash to ``i``.
+PARITY = [f"odd{k}" for k in range(4)]
+#: Bits of the wider maps that pairs are held against next; only sets above a size have the widest.
+WIDE_BITS, LONG_SET, LONG_BITS = 1 << 10, 1_500, 1 << 14
+MAPS = ("wide", "widest")
 #: Rounds of comparing with a hub before the sets of different groups are compared.
 HUB_ROUNDS = 2
 
@@ -70,8 +71,8 @@ def shingle_loads(docs: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(1 << LOAD_BITS, dtype=np.int64)
-        for batch in batches:
-            for own in shingle_sets(batch.column(0), width):
+        for batch in sliced(batches, "text"):
+            for own in shingle_sets(batch.column("text"), width):
                 np.add.at(held, (own >> np.uint64(64 - LOAD_BITS)).astype(np.int64), 1)
         yield pa.RecordBatch.from_pydict({"slice": np.arange(SLICES), "held": [x.astype("<i8").tobytes() for x in np.split(held, SLICES)]})
 
@@ -114,24 +115,25 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), key: str =
     loads = spark.sparkContext.broadcast(shingle_loads(rows, likeness.width))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, one, two, first, odd, wide = [], [], [], [], [], []
+        for batch in sliced(batches, "text"):
+            n, one, two, first, odd, wide, widest = [], [], [], [], [], [], []
             for own in shingle_sets(batch.column("text"), likeness.width):
                 n.append(len(own))
                 one.append(np.bitwise_xor.reduce(mix(own, 101)) if len(own) else 0)
                 two.append(mix(own, 102).sum() if len(own) else 0)
                 first.append(first_shingles(own, loads.value, 0, likeness.prefix(len(own)) if len(own) else 0).view(np.int64))
                 odd.append(parity_bits(own))
-                wide.append(parity_bits(own, LONG_BITS) if len(own) > LONG_SET else [])
+                wide.append(parity_bits(own, WIDE_BITS))
+                widest.append(parity_bits(own, LONG_BITS) if len(own) > LONG_SET else [])
             as_long = lambda x: pa.array(np.array(x, dtype=np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n, pa.int64()), as_long(one), as_long(two), pa.array(first, pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64())), *map(pa.array, np.array(odd).reshape(-1, len(PARITY)).T)],
-                names=["id", "n", "mark", "check", "first", "wide", *PARITY],
+                [batch.column("id"), pa.array(n, pa.int64()), as_long(one), as_long(two), *[pa.array(x, pa.list_(pa.int64())) for x in (first, wide, widest)], *map(pa.array, np.array(odd).reshape(-1, len(PARITY)).T)],
+                names=["id", "n", "mark", "check", "first", *MAPS, *PARITY],
             )
 
-    signed = staged(rows.mapInArrow(sign, "id long, n long, mark long, check long, first array<long>, wide array<long>, " + ", ".join(f"{c} long" for c in PARITY)))
+    signed = staged(rows.mapInArrow(sign, "id long, n long, mark long, check long, first array<long>, wide array<long>, widest array<long>, " + ", ".join(f"{c} long" for c in PARITY)))
     same = ["n", "mark", "check"]
-    sets = staged(signed.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.min_by("first", "id").alias("first"), *[F.min(c).alias(c) for c in ("wide", *PARITY)]))
+    sets = staged(signed.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.min_by("first", "id").alias("first"), *[F.min(c).alias(c) for c in (*MAPS, *PARITY)]))
     met = staged(shared_tokens(sets.select("id", F.explode("first").alias("token"))))
 
     marks = sets.select("id", "n", *PARITY)
@@ -139,13 +141,15 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), key: str =
     for turn in range(HUB_ROUNDS + 1):
         grouped = met.withColumn("part", F.col("id")) if groups is None else still_apart(met, groups)
         pairs = pairs_with_hub(grouped, marks, turn, likeness) if turn < HUB_ROUNDS else pairs_across(grouped, marks, likeness)
-        found = similar(rows, staged(long_plausible(staged(pairs), sets.select("id", "n", "wide"), likeness)), likeness, loads)
+        for wider in MAPS:
+            pairs = widely_plausible(staged(pairs), sets.select("id", "n", F.col(wider).alias("map")), likeness)
+        found = similar(rows, staged(pairs), likeness, loads)
         links = staged(found if links is None else links.union(found))
         groups = connected_components(links)
 
     ids = sets.select(*same, "id").join(groups.withColumnRenamed("member", "id"), "id", "left")
     ids = ids.select(*same, F.coalesce("root", "id").alias("component_id"))
-    out = signed.drop("first", "wide", *PARITY).join(ids, same, "left")
+    out = signed.drop("first", *MAPS, *PARITY).join(ids, same, "left")
     return out.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
@@ -174,12 +178,14 @@ def plausible(a: str, b: str, likeness: Likeness) -> Column:
     return sized & (apart * (100 + likeness.percent) <= (na + nb) * (100 - likeness.percent))
 
 
-def long_plausible(pairs: DataFrame, maps: DataFrame, likeness: Likeness) -> DataFrame:
-    """``pairs`` without those of two long sets whose wide parity maps rule out a link."""
-    of = lambda x: maps.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("wide").alias(f"wide_{x}"))
-    both = pairs.join(of("a"), "a").join(of("b"), "b")
-    apart = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + F.coalesce(x, F.lit(0)))
-    return both.where(apart * (100 + likeness.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - likeness.percent)).select("a", "b")
+def widely_plausible(pairs: DataFrame, maps: DataFrame, likeness: Likeness) -> DataFrame:
+    """``pairs`` without those whose parity maps rule out a link; a missing map rules out nothing."""
+    maps = maps.where(F.size("map") > 0).join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+    of = lambda x: maps.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("map").alias(f"map_{x}"))
+    both = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    apart = F.aggregate(F.zip_with("map_a", "map_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    fits = apart * (100 + likeness.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - likeness.percent)
+    return both.where(F.coalesce(fits, F.lit(True))).select("a", "b")
 
 
 def pairs_with_hub(grouped: DataFrame, marks: DataFrame, turn: int, likeness: Likeness) -> DataFrame:
@@ -208,15 +214,11 @@ def similar(rows: DataFrame, pairs: DataFrame, likeness: Likeness, loads) -> Dat
     """The ``pairs`` (``a``, ``b``) that are linked: they share first shingles under every other order, and enough in all."""
 
     def detail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k, own in enumerate(shingle_sets(batch.column("text"), likeness.width)):
-                if len(own):
-                    size = likeness.prefix(len(own))
-                    arrays = [first_shingles(own, loads.value, order, size) for order in (1, 2)] + [own]
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("id").slice(k, 1), *[pa.array([x.view(np.int64)], pa.list_(pa.int64())) for x in arrays]],
-                        names=["id", "second", "third", "own"],
-                    )
+        for batch in sliced(batches, "text"):
+            sets = [*shingle_sets(batch.column("text"), likeness.width)]
+            first = [[first_shingles(own, loads.value, order, likeness.prefix(len(own)) if len(own) else 0) for own in sets] for order in (1, 2)]
+            arrays = [pa.array([x.view(np.int64) for x in column], pa.list_(pa.int64())) for column in (*first, sets)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *arrays], names=["id", "second", "third", "own"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = staged(rows.join(wanted, "id", "left_semi").mapInArrow(detail, "id long, second array<long>, third array<long>, own array<long>"))
