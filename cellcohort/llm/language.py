@@ -11,12 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellcohort.llm.words import LOWER, PIECE_BYTES
+from cellcohort.llm.words import LOWER, PIECE_BYTES, sliced
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
@@ -54,7 +53,7 @@ def train_profiles(docs: DataFrame, text: str = "text", label: str = "lang", siz
     """Each language's ranked sequences, counted over all rows with a text and a label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, "text", 8 * PIECE_BYTES):
             frame = batch.to_pandas()
             for lang, texts in frame.groupby("lang")["text"]:
                 parts, held = [], 0
@@ -102,10 +101,10 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], text: str
         best = int(apart.argmin())
         return names[best], 1.0 - float(apart[best]) / (size * len(own))
 
-    @F.pandas_udf("struct<lang:string,score:double>")
-    def identified(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
-            yield pd.DataFrame([place(t) for t in batch], columns=["lang", "score"])
+    @F.arrow_udf("struct<lang:string,score:double>")
+    def identified(texts: pa.Array) -> pa.Array:
+        found = [place(t.as_py()) for t in texts]
+        return pa.StructArray.from_arrays([pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.string(), pa.float64()))], names=["lang", "score"])
 
     found = docs.withColumn("_language", identified(F.col(text)))
     return found.withColumns({"lang_pred": F.col("_language.lang"), "lang_score": F.col("_language.score")}).drop("_language")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcohort.llm.words import NOT_BLANK, mix, split_words
+from cellcohort.llm.words import NOT_BLANK, mix, sliced, split_words
 from cellcohort.sources.staging import staged
 
 LEADING_WORDS = 3
@@ -50,7 +50,7 @@ def generalised(lines: DataFrame, with_words: bool = False) -> DataFrame:
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, "line"):
             found = split_words(batch.column("line"), NOT_BLANK)
             words, n = found.hashes, np.diff(found.first)
             digits = np.flatnonzero((found.data >= ord("0")) & (found.data <= ord("9")))

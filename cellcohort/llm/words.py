@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
 #: Texts that are worked through together take so many bytes, unless one alone takes more.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
