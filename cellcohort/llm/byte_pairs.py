@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from cellcohort.llm.words import sliced
+from cellcohort.llm.words import SLICE_BYTES, sliced
 
 #: How rank files of this kind split a text; each match is encoded on its own.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -237,7 +237,7 @@ def encode_bytes(docs: DataFrame, path: str, text: str = "text", decoded: bool =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = coder(lines.value)
-        for batch in sliced(batches, text):
+        for batch in sliced(batches, text, 4 * SLICE_BYTES):
             ids = own.encode(batch.column(text).to_pylist())
             offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
             columns = [pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), dtype="<i4"))]
