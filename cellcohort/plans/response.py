@@ -7,19 +7,24 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellcohort.functions.columns import percentage
 from cellcohort.functions.stats import erfc
-from cellcohort.operators.cohort import RESPONDER_COHORT, cohort_keys
+from cellcohort.operators.cohort import BASELINE_COHORT, RESPONDER_COHORT, cohort_keys
 from cellcohort.operators.compare import compare_groups
-from cellcohort.operators.composition import SUMMARY_ATTRIBUTES, frequency_summary
-from cellcohort.operators.logistic import logistic_effects
+from cellcohort.operators.composition import SUMMARY_ATTRIBUTES, frequency_summary, with_core_total
+from cellcohort.operators.logistic import cross_fitted_chances, logistic_effects
 from cellcohort.operators.ranks import pooled_midranks, ranked_histogram, value_histogram
+from cellcohort.operators.shift import arm_shift
 from cellcohort.plans.summary import current_sheet, responder_cohort_rows, summary_rows
 from cellcohort.sources.staging import staged
-from cellcohort.study import ALLOWED_SEX, DEFAULT_ALPHA, RESPONDER_ARMS
+from cellcohort.study import ALLOWED_SEX, CORE_POPULATIONS, DEFAULT_ALPHA, RESPONDER_ARMS
 
 #: Standard errors on either side of an estimate that hold the true value 95 times in 100.
 INTERVAL_95 = 1.959964
 
+#: Parts that the subjects are dealt into when response is predicted.
+FOLDS = 5
+
 
 def adjusted_response_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per core population: how the odds of response change with a percentage point at baseline.
@@ -200,3 +205,33 @@ def effect_across_projects(spark: SparkSession, data_dir: str) -> DataFrame:
         "tau_squared",
         "i_squared",
     )
+
+
+def predict_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each baseline sample's chance that its subject responds, from blood composition, age and sex.
+
+    Subjects with a known response are dealt into five folds and predicted from the
+    other four, so that no prediction has seen its own subject's response; the others
+    are predicted from all of them. A missing age counts as average and a sex other
+    than M or F as halfway. Samples that lack a share have no prediction and teach none.
+    """
+    rows = with_core_total(current_sheet(spark, data_dir, BASELINE_COHORT.predicate()))
+    sex = F.when(F.col("sex") == "M", 1.0).when(F.col("sex") == "F", 0.0).otherwise(0.5)
+    shares = [f"share_{p}" for p in CORE_POPULATIONS]
+    rows = rows.select("sample", "subject", "response", "age", sex.alias("male"), *[percentage(p, "total_count").alias(s) for p, s in zip(CORE_POPULATIONS, shares)])
+    known = F.coalesce(F.col("response").isin(*RESPONDER_ARMS), F.lit(False))
+    rows = staged(rows.withColumn("fold", F.when(known, F.pmod(F.xxhash64("subject"), F.lit(FOLDS)) + 1)))
+
+    whole = F.lit(True)
+    for share in shares:
+        whole = whole & F.col(share).isNotNull()
+    # The shares add up to 100, so the last one says nothing new.
+    found = cross_fitted_chances(rows.where(whole), "fold", FOLDS, known, F.col("response") == RESPONDER_ARMS[0], [*shares[:-1], "age", "male"])
+    found = found.unionByName(rows.where(~whole).withColumn("probability", F.lit(None).cast("double")))
+    return found.select("sample", "subject", "response", F.col("fold").cast("long").alias("fold"), "probability")
+
+
+def response_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many percentage points responders' shares lie above those of non-responders, with a 95 % interval."""
+    found = arm_shift(responder_cohort_rows(spark, data_dir), ["population"], "response", "percentage", RESPONDER_ARMS, z=INTERVAL_95)
+    return found.select("population", F.col("n1").alias("n_responders"), F.col("n2").alias("n_non_responders"), "shift", "ci_low", "ci_high")

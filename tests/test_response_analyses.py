@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cellcohort.operators.logistic import logistic_effects
+from cellcohort.operators.logistic import cross_fitted_chances, logistic_effects
+from cellcohort.operators.shift import arm_shift, exact_dot
 from cellcohort.plans import comparison, response, summary
 from cellcohort.plans.summary import current_sheet
 
@@ -158,3 +159,91 @@ def test_effect_across_projects(spark, folder, cohort):
         difference, se = (u * d).sum() / u.sum(), 1 / math.sqrt(u.sum())
         expected = [k, difference, difference - 1.959964 * se, difference + 1.959964 * se, normal_p(abs(difference) / se), tau, max(0, 100 * (q - k + 1) / q) if k > 1 else 0]
         assert all(close(a, b, 1e-7) for a, b in zip(tuple(found[population])[1:], expected))
+
+
+def direct_shift(x: np.ndarray, y: np.ndarray, places: int = 6) -> tuple:
+    """The median and interval of all differences, formed one by one in whole units."""
+    x, y = (np.round(np.asarray(v, dtype=float) * 10**places).astype(int) for v in (x, y))
+    apart = np.sort((x[:, None] - y[None, :]).ravel())
+    n = len(apart)
+    if not n:
+        return None, None, None
+    c = math.floor(n / 2 - 1.959964 * math.sqrt(n * (len(x) + len(y) + 1) / 12))
+    ends = (apart[c - 1] / 10**places, apart[n - c] / 10**places) if c >= 1 else (None, None)
+    return (apart[(n - 1) // 2] + apart[n // 2]) / (2 * 10**places), *ends
+
+
+def test_shift_equals_all_differences(spark, folder, cohort):
+    found = {r["population"]: r for r in response.response_shift(spark, folder).collect()}
+    values = cohort[cohort["percentage"].notna()]
+    assert set(found) == set(values["population"])
+    for population, own in values.groupby("population"):
+        x, y = (own.loc[own["response"] == arm, "percentage"].to_numpy() for arm in ("yes", "no"))
+        r = found[population]
+        assert (r["n_responders"], r["n_non_responders"]) == (len(x), len(y))
+        assert (r["shift"], r["ci_low"], r["ci_high"]) == direct_shift(x, y)
+
+
+def test_shift_with_ties_single_values_and_an_empty_arm(spark):
+    rng = np.random.default_rng(3)
+    arms = {
+        "ties": (rng.integers(0, 4, 40) / 2, np.full(60, 1.5)),
+        "wide": (rng.normal(50, 30, 70).round(6), rng.normal(-20, 40, 55).round(6)),
+        "one": ([3.25], [1.0]),
+        "empty": ([1.0, 2.0], []),
+        None: ([5.0], [5.0, 7.0]),
+    }
+    rows = [(g, arm, float(v)) for g, both in arms.items() for arm, own in zip(("a", "b"), both) for v in own]
+    rows += [("ties", "a", None), ("ties", "c", 9.0), ("ties", None, 9.0)]
+    df = spark.createDataFrame(rows, "g string, arm string, v double")
+    found = {r["g"]: r for r in arm_shift(df, ["g"], "arm", "v", ("a", "b")).collect()}
+    assert set(found) == set(arms)
+    for g, (x, y) in arms.items():
+        assert (found[g]["n1"], found[g]["n2"]) == (len(x), len(y))
+        assert tuple(found[g])[3:] == direct_shift(x, y)
+    assert arm_shift(df.where("false"), ["g"], "arm", "v", ("a", "b")).count() == 0
+
+
+def test_pair_counts_beyond_64_bits_are_exact():
+    a, b = np.array([3 * 10**12 + 1, 7]), np.array([5 * 10**12 + 3, 2])
+    assert exact_dot(a, b) == (3 * 10**12 + 1) * (5 * 10**12 + 3) + 14
+
+
+def log_loss(p: np.ndarray, y: np.ndarray) -> float:
+    return float(-np.log(np.where(y == 1, p, 1 - p)).mean())
+
+
+def test_predictions_are_as_good_as_a_direct_fit_with_the_same_folds(spark, sf001):
+    found = response.predict_response(spark, sf001).toPandas()
+    sheet = current_sheet(spark, sf001).select("sample", "b_cell", "cd8_t_cell", "cd4_t_cell", "nk_cell", "monocyte").toPandas()
+    known = found[found["response"].isin(["yes", "no"])].merge(sheet, on="sample")
+    assert known["fold"].isin(range(1, 6)).all() and (known.groupby("subject")["fold"].nunique() == 1).all()
+    assert found.loc[~found["sample"].isin(known["sample"]), "fold"].isna().all()
+    counts = known[["b_cell", "cd8_t_cell", "cd4_t_cell", "nk_cell", "monocyte"]].to_numpy(dtype=float)
+    x, y = 100 * counts[:, :4] / counts.sum(axis=1, keepdims=True), (known["response"] == "yes").to_numpy(dtype=float)
+    direct = np.zeros(len(y))
+    for fold in range(1, 6):
+        own = (known["fold"] == fold).to_numpy()
+        middle = x[~own].mean(axis=0)
+        b, _ = direct_fit(x[~own] - middle, y[~own])
+        direct[own] = 1 / (1 + np.exp(-b[0] - (x[own] - middle) @ b[1:]))
+    assert log_loss(known["probability"].to_numpy(), y) <= log_loss(direct, y) + 0.005
+
+
+def test_a_known_outcome_never_reaches_its_own_prediction(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, 1 + i % 5, i % 7 != 0, bool(rng.random() < 0.5), float(rng.normal()), None if i % 9 == 0 else 1.0) for i in range(120)]
+    schema = "id long, fold int, known boolean, yes boolean, x double, same double"
+
+    def chances(rows):
+        df = spark.createDataFrame(rows, schema)
+        found = cross_fitted_chances(df, "fold", 5, F.col("known"), F.col("yes"), ["x", "same"]).collect()
+        return {r["id"]: r["probability"] for r in found}
+
+    before = chances(rows)
+    after = chances([(i, f, k, not y if f == 2 else y, *rest) for i, f, k, y, *rest in rows])
+    own = [r[0] for r in rows if r[1] == 2 and r[2]]
+    assert all(close(before[i], after[i]) for i in own) and any(not close(before[i], after[i]) for i in before if i not in own)
+    separated = chances([(i, f, k, x > 0, x, s) for i, f, k, _, x, s in rows])
+    assert all(p is not None and 0 < p < 1 for p in separated.values())
+    assert set(chances([(i, f, k, True, *rest) for i, f, k, _, *rest in rows]).values()) == {None}
