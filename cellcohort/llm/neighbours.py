@@ -76,21 +76,23 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, key: st
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance
     in double precision; equal distances go by the smaller id. A query is never its own
     neighbour. Vectors that are null, all zeros or hold a null or non-finite component
-    take no part, nor do rows without an id or of another length than most; with fewer
-    than ``k`` others, all are returned. A repeated id is searched once, with its first
-    vector in order.
+    take no part, nor do rows without an id. Vectors are compared with those of their own
+    length, as there is no distance to others; with fewer than ``k`` of these, all are
+    returned. A repeated id is searched once, with its first vector in order.
     """
     rows = vectors.where(usable(vector)).select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"), queries.alias("asked"))
     rows = rows.where("id is not null").groupBy("id").agg(F.min("v").alias("v"), F.max("asked").alias("asked"))
     rows = staged(rows.withColumn("size", F.size("v")))
-    counts = rows.groupBy("size").agg(F.count(F.lit(1)).alias("n"), F.count_if("asked").alias("asked")).orderBy(F.desc("n"), "size").first()
-    size, n, asked = counts or (0, 0, 0)
-    blocks, query_blocks = -(-n // VECTORS_IN_BLOCK) or 1, -(-asked // QUERIES_IN_BLOCK) or 1
-    rows = rows.where(F.col("size") == size)
+    blocks_of = lambda n, most: F.greatest(F.ceil(n / most), F.lit(1)).cast("int")
+    sizes = rows.groupBy("size").agg(
+        blocks_of(F.count(F.lit(1)), VECTORS_IN_BLOCK).alias("blocks"), blocks_of(F.count_if("asked"), QUERIES_IN_BLOCK).alias("parts")
+    )
+    rows = rows.join(sizes, "size")
 
-    each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    indexed = rows.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), each(query_blocks).alias("part"))
-    asking = rows.where("asked").select("id", "v", each(blocks).alias("block"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(query_blocks)).cast("int").alias("part"))
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    dealt = lambda count, *salt: F.pmod(F.xxhash64("id", *salt), F.col(count)).cast("int")
+    indexed = rows.select("size", "id", "v", dealt("blocks").alias("block"), each("parts").alias("part"))
+    asking = rows.where("asked").select(*[F.col(c).alias(c) for c in ("size", "id", "v")], each("blocks").alias("block"), dealt("parts", F.lit(1)).alias("part"))
 
     def search(block: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -101,7 +103,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, key: st
                 found.append(pd.DataFrame({"query_id": own, "vec_id": ids, "score": distances}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    keys = ["block", "part"]
+    keys = ["size", "block", "part"]
     found = indexed.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -31,3 +31,9 @@ def test_few_vectors_are_all_found(spark):
     found = nearest_neighbours(some, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r["vec_id"], r["score"]) for r in found] == [(1, 0.0), (2, 2.0)]
     assert nearest_neighbours(some.where("false"), F.lit(True)).count() == 0
+
+
+def test_vectors_of_every_length_are_searched(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(5)] + [(10, [1.0, 2.0, 3.0]), (11, [1.0, 2.0, 5.0])]
+    found = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id").isin(0, 10), k=2).collect()
+    assert {(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found} == {(0, 1, 1, 1.0), (0, 2, 2, 2.0), (10, 1, 11, 2.0)}
