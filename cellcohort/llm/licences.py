@@ -1,10 +1,12 @@
 """Licence scans with a positional index of rare licence words.
 
-Licence phrases are looked up by their rarest word, the one in the fewest
-documents of the corpus. Each occurrence of such a word in a text proposes where a
-phrase would start; proposals of the phrase's other rare words at the same start
-must agree before all of its words are compared. A licence is named when one of its
-mandatory key phrases is found whole.
+Whole licence texts are indexed by their rarest words, those in the fewest documents
+of the corpus. Each such word in a document proposes where a licence text would start
+by its place in that text; several different words must propose the same start. The
+licence is then named if its mandatory key phrase stands where that start puts it.
+
+Short notices, like "under the MIT license", are their own key phrase. They are looked
+up by their rarest words in the same way, and then compared word by word.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellcohort.llm.words import LETTERS_DIGITS, split_words
+from cellcohort.llm.licence_texts import LICENCE_TEXTS
+from cellcohort.llm.words import LETTERS_DIGITS, Words, split_words
 
 #: Label and key phrase of common licence notices, as lower-case words.
 KEY_PHRASES = (
@@ -38,6 +41,12 @@ KEY_PHRASES = (
 
 #: Rare words of a phrase that must propose the same start before the phrase is compared.
 ANCHORS = 2
+#: One in so many of a licence text's different words is indexed, the rarest first.
+INDEXED = 3
+#: Different indexed words that must propose the same start of a licence text.
+AGREEING = 3
+#: Words by which a key phrase may stand off its place, as copies are edited.
+LEEWAY = 12
 
 
 def phrase_hashes(phrases: Sequence[str]) -> list[np.ndarray]:
@@ -87,9 +96,8 @@ class PhraseIndex:
         ]
         self.rare = np.unique(np.array([p[i] for p, own in zip(self.phrases, self.anchors) for i in own], dtype=np.uint64))
 
-    def places(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Row, phrase and first word of every occurrence, in that order, and each row's number of words."""
-        words = split_words(texts, LETTERS_DIGITS)
+    def places(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, phrase and first word of every occurrence, in that order."""
         postings = positions_of(words.hashes, self.rare)
         rows, which, starts = [], [], []
         for k, (phrase, anchors) in enumerate(zip(self.phrases, self.anchors)):
@@ -107,28 +115,89 @@ class PhraseIndex:
             which.append(np.full(int(whole.sum()), k))
         rows, which, starts = map(np.concatenate, (rows, which, starts))
         order = np.lexsort((starts, which, rows))
-        return rows[order], which[order], starts[order], np.diff(words.first)
-
-
-def scan_licences(docs: DataFrame, text: str = "text", key_phrases: Sequence[tuple[str, str]] = KEY_PHRASES) -> DataFrame:
+        return rows[order], which[order], starts[order]
+
+
+class TextIndex:
+    """Proposes where licence texts stand, from places of their rarest words."""
+
+    def __init__(self, texts: Sequence[str], key_phrases: Sequence[str], frequencies: dict[int, int]):
+        postings = []
+        #: Where each text's key phrase begins within it.
+        self.key_offsets = []
+        for k, (text, phrase) in enumerate(zip(phrase_hashes(texts), phrase_hashes(key_phrases))):
+            begins = [i for i in range(len(text)) if np.array_equal(text[i : i + len(phrase)], phrase)]
+            if not begins:
+                raise ValueError(f"a licence text lacks its key phrase: {key_phrases[k]}")
+            self.key_offsets.append(begins[0])
+            rarest = sorted(set(text.tolist()), key=lambda w: (frequencies.get(w, 0), w))
+            indexed = set(rarest[: max(len(rarest) // INDEXED, AGREEING)])
+            postings += [(w, k, i) for i, w in enumerate(text.tolist()) if w in indexed]
+        postings.sort()
+        self.word = np.array([p[0] for p in postings], dtype=np.uint64)
+        self.text, self.offset = (np.array([p[i] for p in postings], dtype=np.int64) for i in (1, 2))
+
+    def proposals(self, words: Words) -> np.ndarray:
+        """Rows of (row, text, start) on which enough different words agree; a start counts from the row's first word."""
+        if not len(self.word):
+            return np.zeros((0, 3), dtype=np.int64)
+        at = positions_of(words.hashes, np.unique(self.word))
+        low, high = (np.searchsorted(self.word, words.hashes[at], side) for side in ("left", "right"))
+        n = high - low
+        posting = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
+        row = np.searchsorted(words.first, at, "right") - 1
+        start = np.repeat(at - words.first[row], n) - self.offset[posting]
+        same_word = np.searchsorted(self.word, self.word[posting])
+        votes = np.unique(np.column_stack([np.repeat(row, n), self.text[posting], start, same_word]), axis=0)
+        found, n_words = np.unique(votes[:, :3], axis=0, return_counts=True)
+        return found[n_words >= AGREEING]
+
+    def confirmed(self, words: Words, rows: np.ndarray, which: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Which key phrases, found at these places, stand where a proposal of their text puts them."""
+        kept = np.zeros(len(rows), dtype=bool)
+        proposed = self.proposals(words)
+        far = int(np.diff(words.first).max(initial=0)) + int(self.offset.max(initial=0)) + 2 * LEEWAY + 1
+        for k, key_offset in enumerate(self.key_offsets):
+            own = proposed[proposed[:, 1] == k]
+            expected = np.sort(own[:, 0] * 2 * far + own[:, 2] + key_offset)
+            mine = np.flatnonzero(which == k)
+            place = rows[mine] * 2 * far + starts[mine]
+            kept[mine] = np.searchsorted(expected, place + LEEWAY, "right") > np.searchsorted(expected, place - LEEWAY)
+        return kept
+
+
+def scan_licences(
+    docs: DataFrame,
+    text: str = "text",
+    key_phrases: Sequence[tuple[str, str]] = KEY_PHRASES,
+    licence_texts: Sequence[tuple[str, str, str]] = LICENCE_TEXTS,
+) -> DataFrame:
     """``docs`` with ``n_words`` and ``licences``: label, phrase and first word (from 0) of each notice found.
 
+    ``key_phrases`` are notices of their own, as label and phrase. ``licence_texts`` hold
+    label, key phrase and text; such a phrase is listed only within a copy of its text.
     Whole texts are scanned; a null or empty text has no words and no notices.
-    Overlapping and repeated notices are all listed, by phrase and place. Columns of
-    these names that ``docs`` already has are replaced.
+    Overlapping and repeated notices are all listed, by phrase and place, and repeated
+    rows each get their own. Columns of these names that ``docs`` already has are replaced.
     """
-    phrases = [p for _, p in key_phrases]
-    frequencies = document_frequencies(docs, phrases, text)
+    listed = [*key_phrases, *[t[:2] for t in licence_texts]]
+    phrases, bodies = [p for _, p in listed], [t[2] for t in licence_texts]
+    frequencies = document_frequencies(docs, [*phrases, *bodies], text)
+    own = len(key_phrases)
 
     @F.pandas_udf("struct<n_words:long,phrase:array<int>,start:array<long>>")
     def scanned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        index = PhraseIndex(phrases, frequencies)
+        index, texts_index = PhraseIndex(phrases, frequencies), TextIndex(bodies, phrases[own:], frequencies)
         for texts in batches:
-            rows, which, starts, n = index.places(as_arrow(texts))
+            words = split_words(as_arrow(texts), LETTERS_DIGITS)
+            rows, which, starts = index.places(words)
+            kept = (which < own) | texts_index.confirmed(words, rows, which - own, starts)
+            rows, which, starts = rows[kept], which[kept], starts[kept]
             cuts = np.searchsorted(rows, np.arange(1, len(texts)))
-            yield pd.DataFrame({"n_words": n, "phrase": np.split(which, cuts)[: len(texts)], "start": np.split(starts, cuts)[: len(texts)]})
+            n_words = np.diff(words.first)
+            yield pd.DataFrame({"n_words": n_words, "phrase": np.split(which, cuts)[: len(texts)], "start": np.split(starts, cuts)[: len(texts)]})
 
-    labels, texts = (F.array(*[F.lit(x[i]) for x in key_phrases]) for i in (0, 1))
+    labels, texts = (F.array(*[F.lit(x[i]) for x in listed]) for i in (0, 1))
     notices = F.transform(
         F.arrays_zip("_scan.phrase", "_scan.start"),
         lambda x: F.struct(
