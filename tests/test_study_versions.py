@@ -10,6 +10,7 @@ from test_tiny_study import HEADER, SCHEMA, T0, TINY, _change, _rows, _write
 from cellcohort.plans import comparison, load, stored, versions
 from cellcohort.sources import versions as store
 from cellcohort.sources.staging import short_lived, staged
+from cellcohort.sources.tables import cell_count
 from cellcohort.sources.wide_csv import read_wide_csv
 from cellcohort.streaming.current import bucket_folders, read_current_rows, start_current_rows
 
@@ -158,3 +159,13 @@ def test_analysis_of_a_sheet_without_rejected_samples_equals_the_comparison(spar
     assert again.collect() == found.collect() and len(os.listdir(tmp_path / "out" / "reports")) == 8
     bad = _write(spark, str(tmp_path / "bad"), _change(_rows(), "s04", sex="f"))
     assert {r["n_non_responders"] for r in stored.load_and_analyze(spark, bad).collect()} == {1}
+
+
+def test_status_of_a_sheet_moves_its_rows_once(spark, tmp_path, capsys):
+    rows = _rows()
+    rows.append(("s99", *rows[0][1:4], rows[0][4] + 1, *rows[0][5:]))
+    status = load.quarantine_status(cell_count(spark, _write(spark, str(tmp_path / "data"), rows)))
+    status.collect()
+    status.explain()
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    assert final.count("ReusedExchange") == 2 and final.count("FileScan") == 1
