@@ -142,6 +142,20 @@ def test_streamed_table_keeps_one_row_per_sample(spark, tmp_path):
     assert sum(spark.read.parquet(path).count() for path in bucket_folders(spark, table).values()) == len(expected)
 
 
+def test_small_micro_batches_leave_the_stored_buckets(spark, tmp_path):
+    rows, landing, table = _rows(), str(tmp_path / "landing"), str(tmp_path / "table")
+    change = lambda r, count, year: r[:10] + (count,) + r[11:17] + (T0.replace(year=year), None)
+    turns = [rows[:6], [change(rows[0], 99, 2026)], [change(rows[1], 77, 2020)], [change(rows[0], 55, 2027)]]
+    folders = []
+    for turn in turns:
+        spark.createDataFrame(turn, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        start_current_rows(spark.readStream.schema(SCHEMA).parquet(landing), table, str(tmp_path / "checkpoint"), buckets=4).awaitTermination()
+        folders.append(bucket_folders(spark, table))
+    assert folders[0] == folders[-1]
+    found = read_current_rows(spark, table).collect()
+    assert sorted((r["sample"], r["b_cell"]) for r in found) == sorted(({r[0]: r[10] for r in rows[:6]} | {rows[0][0]: 55}).items())
+
+
 def test_staged_rows_go_with_their_block(spark):
     with short_lived(spark):
         inside = staged(spark.range(3))
