@@ -183,3 +183,11 @@ def test_status_of_a_sheet_moves_its_rows_once(spark, tmp_path, capsys):
     status.explain()
     final = capsys.readouterr().out.split("Initial Plan")[0]
     assert final.count("ReusedExchange") == 2 and final.count("FileScan") == 1
+
+
+def test_a_batch_is_checked_on_the_rows_it_touches(spark, tmp_path, monkeypatch):
+    rows = _rows()
+    data, seen = _write(spark, str(tmp_path / "data"), [r[:15] + (int(i == 0),) + r[16:] for i, r in enumerate(rows)]), []
+    monkeypatch.setattr(load, "staged", lambda df: seen.append(staged(df)) or seen[-1])
+    load.append_batch(spark, data, tables_dir=str(tmp_path / "tables"))
+    assert {r["subject"] for r in seen[0].collect()} == {rows[0][2]}
