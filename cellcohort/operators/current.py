@@ -47,6 +47,18 @@ def current_rows(
     return current.dropDuplicates([key, order]).select(*sheet.columns)
 
 
+def current_rows_in_order(sheet: DataFrame, key: str = "sample", order: str = "received_at") -> DataFrame:
+    """The rows of :func:`current_rows`, ordered by key over all partitions.
+
+    Rows are dealt by ranges of the key, which brings a key's rows together as well, so
+    one shuffle serves both the reduction and the order. All columns of ``sheet`` travel.
+    """
+    others = [c for c in sheet.columns if c not in (key, order)]
+    rows = sheet.where(F.col(order).isNotNull()).repartitionByRange(key)
+    latest = rows.groupBy(key).agg(F.max(F.struct(order, *others)).alias("_row"))
+    return latest.select(key, "_row.*").select(*sheet.columns).sortWithinPartitions(key)
+
+
 def current_with_deliveries(sheet: DataFrame, key: str = "sample", order: str = "received_at") -> DataFrame:
     """Current rows plus ``n_deliveries`` (rows, copies included) and ``first_<order>``."""
     stats = sheet.groupBy(key).agg(

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellcohort.operators.cohort import RESPONDER_COHORT
-from cellcohort.operators.composition import SUMMARY_COLUMNS, frequency_summary, sample_totals, row_total
-from cellcohort.operators.current import current_rows
+from cellcohort.operators.composition import SUMMARY_ATTRIBUTES, SUMMARY_COLUMNS, frequency_summary, sample_totals, row_total
+from cellcohort.operators.current import current_rows, current_rows_in_order
 from cellcohort.sources.tables import cell_count
 from cellcohort.study import CORE_POPULATIONS
 
@@ -23,8 +23,13 @@ def summary_rows(spark: SparkSession, data_dir: str, where: Column | None = None
 
 
 def frequency_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each core population's percentage of its sample, ordered by sample and population."""
-    return summary_rows(spark, data_dir).orderBy("sample", "population")
+    """Each core population's percentage of its sample, ordered by sample and population.
+
+    The samples are ordered before their populations become rows, five times as many.
+    """
+    columns = ["sample", "received_at", *SUMMARY_ATTRIBUTES, *CORE_POPULATIONS]
+    samples = current_rows_in_order(cell_count(spark, data_dir).select(*columns))
+    return frequency_summary(samples, sorted(CORE_POPULATIONS)).select(*SUMMARY_COLUMNS)
 
 
 def responder_cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:

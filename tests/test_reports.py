@@ -7,6 +7,7 @@ import os
 import pytest
 
 from cellcohort.plans import pipeline
+from cellcohort.sources import store
 from compare import diff_rows
 
 
@@ -33,3 +34,11 @@ def test_missing_report_stops_the_reader(spark, sf0001, tmp_path):
     os.rename(os.path.join(out, "statistical_comparison"), os.path.join(out, "moved"))
     with pytest.raises(FileNotFoundError, match="statistical_comparison"):
         pipeline.read_reports(spark, out)
+
+
+def test_reports_are_compressed_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "REPORT_FILE_ROWS", 2)
+    out = tmp_path / "report"
+    store.write_report(spark.range(5).coalesce(1), str(out))
+    assert len(list(out.glob("*.csv.gz"))) == 3
+    assert sorted(r["id"] for r in store.read_report(spark, str(out), spark.range(1).schema).collect()) == list(range(5))
