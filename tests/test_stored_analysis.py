@@ -53,3 +53,14 @@ def test_lineage_comparison_by_brute_force(spark, sf0001):
             assert row["mann_whitney_u"] == u
         else:
             assert row["mann_whitney_u"] is None
+
+
+def test_summary_of_stored_tables_is_ordered_and_holds_every_count(spark):
+    ids = [f"s{i:02d}" for i in range(20)]
+    tables = {
+        "subjects": spark.createDataFrame([("u1", "p", "melanoma", 50, "M", "miraclib", "yes")], "subject_id string, project_id string, condition string, age long, sex string, treatment string, response string"),
+        "samples": spark.createDataFrame([(i, "u1", "PBMC", 0) for i in reversed(ids)], "sample_id string, subject_id string, sample_type string, time_from_treatment_start long"),
+        "cell_counts": spark.createDataFrame([(i, p, n) for p, n in (("t_reg", 30), ("b_cell", 10), ("monocyte", None)) for i in ids], "sample_id string, population string, count long"),
+    }
+    found = [(r["sample"], r["population"], r["total_count"], r["percentage"]) for r in stored.summary_from_tables(tables).collect()]
+    assert found == [(i, p, 40, share) for i in ids for p, share in (("b_cell", 25.0), ("monocyte", None), ("t_reg", 75.0))]
