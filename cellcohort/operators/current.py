@@ -4,20 +4,14 @@ A sample can arrive more than once: as an identical copy in the same delivery
 or as a re-send in a later batch. The current row is the one with the latest
 ``received_at``; rows of one sample at one instant are identical copies.
 
-The reduction runs in two steps so that wide rows cross the network once and
-only when they are needed:
-
-1. ``latest``: ``max(received_at)`` per sample, a hash aggregate over two
-   narrow columns with map-side combining.
-2. A left-semi join of the (optionally filtered) sheet with ``latest`` on the
-   sample, then one row per ``(sample, received_at)``. The instant is a further
-   condition and no join key, so the join and the de-duplication both reuse the
-   partitioning by sample.
-
-A cohort filter passed as ``where`` is applied to the sheet before the join;
-because copies are identical, filtering before or after the reduction gives
-the same rows, but filtering first keeps non-cohort rows off the network.
-Sample ids are nearly unique, so neither shuffle is skewed.
+Rows cross the network once, by sample, and one sort per task brings a sample's
+deliveries together. Every column is an aggregate of its own, so columns that a
+caller does not use are never read or moved.
+
+A cohort filter passed as ``where`` empties the other rows before they travel: of
+those only the sample and the instant are needed, to tell whether they replace a
+cohort row. Because copies are identical, it does not matter which of them is kept.
+Sample ids are nearly unique, so the shuffle is not skewed.
 """
 
 from __future__ import annotations
@@ -26,11 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_deliveries(sheet: DataFrame, key: str = "sample", order: str = "received_at") -> DataFrame:
-    """One row per key with its greatest ``order`` value."""
-    return sheet.groupBy(key).agg(F.max(order).alias(order))
-
-
 def current_rows(
     sheet: DataFrame,
     where: Column | None = None,
@@ -41,10 +30,15 @@ def current_rows(
 
     ``where`` restricts the result to current rows that satisfy it.
     """
-    latest = latest_deliveries(sheet, key, order).select(F.col(key).alias("_key"), F.col(order).alias("_latest"))
-    rows = sheet if where is None else sheet.where(where)
-    current = rows.join(latest, (F.col(key) == F.col("_key")) & (F.col(order) >= F.col("_latest")), "left_semi")
-    return current.dropDuplicates([key, order]).select(*sheet.columns)
+    others = [c for c in sheet.columns if c not in (key, order)]
+    rows = sheet.where(F.col(key).isNotNull() & F.col(order).isNotNull())
+    if where is not None:
+        rows = rows.withColumn("_chosen", F.coalesce(where, F.lit(False)))
+        rows = rows.select(key, order, "_chosen", *[F.when(F.col("_chosen"), F.col(c)).alias(c) for c in others])
+        others.append("_chosen")
+    latest = [F.max_by(c, order).alias(c) for c in others]
+    current = rows.repartition(key).groupBy(key).agg(F.max(order).alias(order), *latest)
+    return (current if where is None else current.where("_chosen")).select(*sheet.columns)
 
 
 def current_rows_in_order(sheet: DataFrame, key: str = "sample", order: str = "received_at") -> DataFrame:
