@@ -15,6 +15,7 @@ from cellcohort.operators.composition import SUMMARY_ATTRIBUTES, frequency_summa
 from cellcohort.operators.logistic import cross_fitted_chances, logistic_effects
 from cellcohort.operators.ranks import pooled_midranks, ranked_histogram, value_histogram
 from cellcohort.operators.shift import arm_shift
+from cellcohort.operators.subgroups import compare_subgroups
 from cellcohort.plans.summary import current_sheet, responder_cohort_rows, summary_rows
 from cellcohort.sources.staging import staged
 from cellcohort.study import ALLOWED_SEX, CORE_POPULATIONS, DEFAULT_ALPHA, RESPONDER_ARMS
@@ -133,16 +134,9 @@ def subgroup_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     known = F.col("response").isin(*RESPONDER_ARMS)
     rows = cohort_keys(summary_rows(spark, data_dir, known)).where(F.col("percentage").isNotNull())
-    sex, time = F.col("sex"), F.col("time_from_treatment_start")
-    part = lambda s, t: F.struct(s.cast("string").alias("sex"), t.cast("long").alias("time_from_treatment_start"))
-    every = F.lit(None)
-    parts = F.array_compact(
-        F.array(part(every, every), F.when(sex.isNotNull(), part(sex, every)), F.when(time.isNotNull(), part(every, time)), F.when(sex.isNotNull() & time.isNotNull(), part(sex, time)))
-    )
-    cohort = ["condition_key", "treatment_key", "sample_type_key", "population"]
-    spread = rows.select(*cohort, "response", "percentage", F.explode(parts).alias("part")).select(*cohort, "part.*", "response", "percentage")
-    keys = [*cohort, "sex", "time_from_treatment_start"]
-    found = compare_groups(spread, keys, "response", "percentage").where("n1 > 0 and n2 > 0")
+    cohort, parts = ["condition_key", "treatment_key", "sample_type_key", "population"], ["sex", "time_from_treatment_start"]
+    keys = [*cohort, *parts]
+    found = compare_subgroups(rows, cohort, parts, "response", "percentage")
     found = found.select(*keys, F.col("n1").alias("n_responders"), F.col("n2").alias("n_non_responders"), F.col("u").alias("mann_whitney_u"), "p_value")
     return with_q_values(staged(found), "p_value").withColumn("discovery", F.col("q_value") < DEFAULT_ALPHA)
 
