@@ -23,8 +23,10 @@ read the same cumulative weights: the value at zero-based position ``j`` is
 the one whose row covers ``below <= j < below + weight``.
 
 The histogram feeds several aggregates and joins, so it is written once to the
-cluster's shared storage. So are its rows with their buckets: approximate cuts can
-differ between two computations, and bucket totals and ranks must see the same ones.
+cluster's shared storage. So are the cut points: approximate cuts can differ between
+two computations, and bucket totals and ranks must see the same ones. Cut points and
+bucket totals are short tables; as Spark knows the size of written ones, it sends them
+to the histogram's rows instead of moving those rows for every join.
 """
 
 from __future__ import annotations
@@ -97,7 +99,7 @@ def with_buckets(h: DataFrame, keys: Sequence[str], value: str, buckets: int) ->
         return h.withColumn("_bucket", F.lit(0))
     v = F.col(value).cast("double")
     fractions = [i / buckets for i in range(1, buckets)]
-    cuts = h.groupBy(*keys).agg(F.percentile_approx(v, fractions, 2 * buckets).alias("_cuts"))
+    cuts = staged(h.groupBy(*keys).agg(F.percentile_approx(v, fractions, 2 * buckets).alias("_cuts")))
     fan = 1 << max(buckets.bit_length() // 2, 1)
     coarse_n = n // fan
     coarse = cuts.select(
@@ -128,8 +130,7 @@ def ranked_histogram(
     ``below_<w>`` is the weight of the group's strictly smaller values and
     ``total_<w>`` the group's whole weight.
     """
-    h = hist.where(F.col(value).isNotNull())
-    h = staged(with_buckets(h, keys, value, buckets))
+    h = with_buckets(hist.where(F.col(value).isNotNull()), keys, value, buckets)
 
     totals = h.groupBy(*keys, "_bucket").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -140,13 +141,14 @@ def ranked_histogram(
         *[F.coalesce(F.sum(f"_bt_{w}").over(before), F.lit(0)).alias(f"_off_{w}") for w in weights],
         *[F.sum(f"_bt_{w}").over(whole).alias(f"total_{w}") for w in weights],
     )
-    h = join_on_keys(h, offsets, list(keys) + ["_bucket"])
     within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    h = h.select(*keys, value, "_bucket", *weights, *[F.coalesce(F.sum(w).over(within), F.lit(0)).alias(f"_in_{w}") for w in weights])
+    h = join_on_keys(h, staged(offsets), list(keys) + ["_bucket"])
     return h.select(
         *keys,
         value,
         *weights,
-        *[(F.col(f"_off_{w}") + F.coalesce(F.sum(w).over(within), F.lit(0))).alias(f"below_{w}") for w in weights],
+        *[(F.col(f"_off_{w}") + F.col(f"_in_{w}")).alias(f"below_{w}") for w in weights],
         *[F.col(f"total_{w}") for w in weights],
     )
 

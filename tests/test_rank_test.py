@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cellcohort.functions.exact import exact_two_sided_p, lower_tail_counts
 from cellcohort.functions.stats import normal_two_sided_p
 from cellcohort.operators.compare import compare_groups
+from cellcohort.operators.ranks import ranked_histogram, value_histogram
 
 
 def _frame(spark, groups: dict[str, tuple[list, list]]):
@@ -123,3 +124,13 @@ def test_u_equals_pair_count_and_swapping_arms_mirrors_it(spark, x, y, buckets):
     assert got["b"]["u"] == len(x) * len(y) - got["a"]["u"]
     assert got["a"]["p_value"] == pytest.approx(got["b"]["p_value"], rel=1e-12)
     assert got["a"]["median1"] == pytest.approx(sorted(x)[(len(x) - 1) // 2] / 2 + sorted(x)[len(x) // 2] / 2)
+
+
+def test_ranks_move_the_histogram_once(spark, capsys):
+    rows = _frame(spark, {"g1": (range(50), range(25, 75)), "g2": ([1, 1, 2], [2])})
+    hist = value_histogram(rows, ["g"], "v", {"w": F.lit(True)})
+    ranked = ranked_histogram(hist, ["g"], "v", ["w"], buckets=8)
+    below = {(r["g"], r["v"]): (r["below_w"], r["total_w"]) for r in ranked.collect()}
+    assert below["g1", 0.0] == (0, 100) and below["g1", 74.0] == (99, 100) and below["g2", 2.0] == (2, 4)
+    ranked.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
