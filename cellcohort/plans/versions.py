@@ -46,11 +46,38 @@ def table_changes(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def core_counts(counts: DataFrame, side: str) -> DataFrame:
+    """One row per sample with its core counts; ``<side>_there`` has a bit for each population that is stored."""
+    of = lambda p, value: F.when(F.col("population") == p, value)
+    stored = [F.coalesce(of(p, F.lit(1 << i)), F.lit(0)) for i, p in enumerate(CORE_POPULATIONS)]
+    return counts.groupBy("sample_id").agg(F.bit_or(sum(stored[1:], stored[0])).alias(f"{side}_there"), *[F.max(of(p, F.col("count"))).alias(f"{side}_{p}") for p in CORE_POPULATIONS])
+
+
+def count_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of :func:`table_changes` for the long counts.
+
+    A sample's core counts are gathered where they are stored and compared as one row, a
+    fifth of the rows to move. Counts of other populations are compared one by one.
+    """
+    core = F.coalesce(F.col("population").isin(*CORE_POPULATIONS), F.lit(False))
+    both = core_counts(old.where(core), "old").join(core_counts(new.where(core), "new"), "sample_id", "full")
+    there = lambda side, i: F.coalesce(F.col(f"{side}_there").bitwiseAND(1 << i) > 0, F.lit(False))
+    pairs = []
+    for i, p in enumerate(CORE_POPULATIONS):
+        same = F.col(f"old_{p}").eqNullSafe(F.col(f"new_{p}"))
+        change = F.when(there("new", i) & ~there("old", i), "added").when(there("old", i) & ~there("new", i), "removed").when(~same, "changed")
+        pairs.append(F.struct(F.lit(p).alias("population"), change.alias("change")))
+    found = both.select("sample_id", F.explode(F.filter(F.array(*pairs), lambda pair: pair["change"].isNotNull())).alias("pair"))
+    columns = F.when(F.col("pair.change") == "changed", F.array(F.lit("count"))).otherwise(F.array().cast("array<string>"))
+    rows = found.select(F.lit("cell_counts").alias("table_name"), F.concat_ws("|", "sample_id", "pair.population").alias("key"), "pair.change", columns.alias("changed_columns"))
+    return rows.unionByName(table_changes("cell_counts", old.where(~core), new.where(~core)))
+
+
 def study_changes(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
     """Every stored record that the version ``new`` adds, removes or changes against ``old``."""
     out = None
     for name in TABLE_KEYS:
-        found = table_changes(name, old[name], new[name])
+        found = count_changes(old[name], new[name]) if name == "cell_counts" else table_changes(name, old[name], new[name])
         out = found if out is None else out.unionByName(found)
     return out
 

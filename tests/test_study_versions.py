@@ -52,6 +52,15 @@ def test_changes_between_versions(spark, tmp_path):
     assert [r["change"] for r in everything.select("change").distinct().collect()] == ["added"]
 
 
+def test_core_counts_are_compared_by_sample(spark):
+    table = lambda rows: spark.createDataFrame(rows, "sample_id string, population string, count long")
+    old = table([("s1", "b_cell", 1), ("s1", "monocyte", None), ("s1", "nk_cell", 3), ("s2", "b_cell", 4), ("s1", "t_reg", 5), ("s4", "b_cell", 7)])
+    new = table([("s1", "b_cell", 2), ("s1", "monocyte", None), ("s1", "cd8_t_cell", None), ("s3", "b_cell", 4), ("s1", "t_reg", 6), ("s4", "b_cell", 7)])
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    found = versions.count_changes(old, new)
+    assert len(rows(found)) == 6 and rows(found) == rows(versions.table_changes("cell_counts", old, new))
+
+
 def test_panel_counts_join_the_stored_ones_once(spark, tmp_path):
     data = _write(spark, str(tmp_path / "data"), _change(_rows(), "s04", sex="f"))
     panel = [("s01", "treg", 5, 1), ("s01", "treg", 7, 2), ("s01", "treg", None, 2), ("s01", "Treg", 1, 1), ("s01", "b_cell", 1, 1)]
