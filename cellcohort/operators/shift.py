@@ -43,6 +43,8 @@ def exact_dot(a: np.ndarray, b: np.ndarray) -> int:
 
 def pairs_within(x: np.ndarray, nx: np.ndarray, y: np.ndarray, ny: np.ndarray, limits: Iterable[int]) -> list[int]:
     """For each limit, how many pairs have ``x - y`` at or below it; ``nx`` and ``ny`` count equal values."""
+    order = np.argsort(x)  # values in order are looked up several times faster
+    x, nx = x[order], nx[order]
     order = np.argsort(y)
     y, from_here = y[order], np.append(np.cumsum(ny[order][::-1])[::-1], 0)
     return [exact_dot(nx, from_here[np.searchsorted(y, x - d)]) for d in limits]
@@ -78,26 +80,32 @@ class Search:
 def differences_at(hist: DataFrame, searches: list[Search], groups: list[int]) -> list[int]:
     """The difference each search is after, over rows of ``_group``, ``unit``, ``n1`` and ``n2``."""
     spark = hist.sparkSession
-    asked = spark.createDataFrame([(i, g, s.apart) for i, (s, g) in enumerate(zip(searches, groups))], "search int, _group int, apart long")
+    # Ranks of a group that fall between bins equally far apart, as those near the median do, share their rows.
+    places = [(g, s.apart) for s, g in zip(searches, groups)]
+    shared = {place: i for i, place in enumerate(dict.fromkeys(places))}
+    asked = spark.createDataFrame([(i, *place) for place, i in shared.items()], "pairing int, _group int, apart long")
     rows = hist.join(F.broadcast(asked), "_group").withColumn("bin", F.floor(F.col("unit") / BIN))
-    first = rows.where("n1 > 0").select("search", "bin", "unit", "n1", F.lit(0).cast("long").alias("n2"))
+    first = rows.where("n1 > 0").select("pairing", "bin", "unit", "n1", F.lit(0).cast("long").alias("n2"))
     near = F.explode(F.array(*[F.col("bin") + F.col("apart") + i for i in (-1, 0, 1)]))
-    second = rows.where("n2 > 0").select("search", near.alias("bin"), "unit", F.lit(0).cast("long").alias("n1"), "n2")
+    second = rows.where("n2 > 0").select("pairing", near.alias("bin"), "unit", F.lit(0).cast("long").alias("n1"), "n2")
     rows = staged(first.unionByName(second))
 
     while any(s.low < s.high for s in searches):
-        limits = {i: s.limits() for i, s in enumerate(searches) if s.low < s.high}
+        open_searches = [(shared[place], s) for s, place in zip(searches, places) if s.low < s.high]
+        limits: dict[int, list[int]] = {}
+        for i, s in open_searches:
+            limits[i] = sorted({*limits.get(i, []), *s.limits()})
 
         def count(group: pd.DataFrame) -> pd.DataFrame:
-            search = int(group["search"].iloc[0])
+            pairing = int(group["pairing"].iloc[0])
             x, y = group[group["n1"] > 0], group[group["n2"] > 0]
-            counts = pairs_within(x["unit"].to_numpy(), x["n1"].to_numpy(), y["unit"].to_numpy(), y["n2"].to_numpy(), limits[search])
-            return pd.DataFrame({"search": search, "place": range(len(counts)), "n": [Decimal(n) for n in counts]})
+            counts = pairs_within(x["unit"].to_numpy(), x["n1"].to_numpy(), y["unit"].to_numpy(), y["n2"].to_numpy(), limits[pairing])
+            return pd.DataFrame({"pairing": pairing, "upto": limits[pairing], "n": [Decimal(n) for n in counts]})
 
-        counted = rows.where(F.col("search").isin(*limits)).groupBy("search", "bin").applyInPandas(count, "search int, place int, n decimal(38,0)")
-        found = {(r["search"], r["place"]): int(r["n"]) for r in counted.groupBy("search", "place").agg(F.sum("n").alias("n")).collect()}
-        for i, own in limits.items():
-            searches[i].narrow([found.get((i, place), 0) for place in range(len(own))])
+        counted = rows.where(F.col("pairing").isin(*limits)).groupBy("pairing", "bin").applyInPandas(count, "pairing int, upto long, n decimal(38,0)")
+        found = {(r["pairing"], r["upto"]): int(r["n"]) for r in counted.groupBy("pairing", "upto").agg(F.sum("n").alias("n")).collect()}
+        for i, s in open_searches:
+            s.narrow([found.get((i, limit), 0) for limit in s.limits()])
     return [s.low for s in searches]
 
 

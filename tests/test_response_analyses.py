@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cellcohort.operators import shift
 from cellcohort.operators.logistic import cross_fitted_chances, logistic_effects
 from cellcohort.operators.shift import arm_shift, exact_dot
 from cellcohort.plans import comparison, response, summary
@@ -184,6 +185,16 @@ def test_shift_equals_all_differences(spark, folder, cohort):
         assert (r["shift"], r["ci_low"], r["ci_high"]) == direct_shift(x, y)
 
 
+def test_neighbouring_ranks_of_a_shift_share_their_rows(spark, monkeypatch):
+    x, y = np.arange(60) / 1e3 + 50, np.arange(60) / 1e3 + 50.0005
+    df = spark.createDataFrame([(1, arm, float(v)) for arm, values in (("a", x), ("b", y)) for v in values], "g int, arm string, v double")
+    written, staged = [], shift.staged
+    monkeypatch.setattr(shift, "staged", lambda rows: written.append(staged(rows)) or written[-1])
+    found = arm_shift(df, ["g"], "arm", "v", ("a", "b")).first()
+    assert tuple(found)[3:] == direct_shift(x, y)
+    assert written[-1].count() == len(x) + 3 * len(y)
+
+
 def test_shift_with_ties_single_values_and_an_empty_arm(spark):
     rng = np.random.default_rng(3)
     arms = {
