@@ -127,16 +127,21 @@ def start_current_rows(
 
 
 def read_current_rows(spark: SparkSession, table_dir: str, where: Column | None = None) -> DataFrame:
-    """The stored table: one current row per sample, optionally only rows matching ``where``."""
+    """The stored table: one current row per sample, optionally only rows matching ``where``.
+
+    While rows wait, stored and waiting ones meet once by sample. Those that do not match
+    travel empty, only to tell whether they replace one that does.
+    """
     stored, waiting = spark.read.parquet(*bucket_folders(spark, table_dir).values()), waiting_folders(spark, table_dir)
-    chosen = lambda rows: rows if where is None else rows.where(where)
     if not waiting:
-        return chosen(stored)
-    new = latest_per_sample(spark.read.schema(stored.schema).parquet(*waiting))
-    seen = lambda rows: rows.select(F.col("sample").alias("_sample"), F.col("received_at").alias("_seen"))
-    same = F.col("sample") == F.col("_sample")
-    kept = chosen(stored).join(seen(new), same & (F.col("_seen") > F.col("received_at")), "left_anti")
-    return kept.unionByName(chosen(new).join(seen(stored), same & (F.col("_seen") >= F.col("received_at")), "left_anti"))
+        return stored if where is None else stored.where(where)
+    rows = stored.unionByName(spark.read.schema(stored.schema).parquet(*waiting))
+    if where is None:
+        return latest_per_sample(rows).select(*stored.columns)
+    rows = rows.withColumn("_chosen", F.coalesce(where, F.lit(False)))
+    others = [c for c in stored.columns if c not in ("sample", "received_at")]
+    rows = rows.select("sample", "received_at", "_chosen", *[F.when(F.col("_chosen"), F.col(c)).alias(c) for c in others])
+    return latest_per_sample(rows).where("_chosen").select(*stored.columns)
 
 
 def current_counts(current: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from test_tiny_study import HEADER, SCHEMA, T0, TINY, _change, _rows, _write
 
 from cellcohort.plans import comparison, load, stored, versions
@@ -165,6 +166,18 @@ def test_small_micro_batches_leave_the_stored_buckets(spark, tmp_path):
     assert sorted((r["sample"], r["b_cell"]) for r in found) == sorted(({r[0]: r[10] for r in rows[:6]} | {rows[0][0]: 55}).items())
 
 
+def test_waiting_rows_meet_the_stored_ones_once(spark, tmp_path, capsys):
+    rows, landing, table = _rows(), str(tmp_path / "landing"), str(tmp_path / "table")
+    for turn in (rows[:6], [rows[0][:7] + ("no",) + rows[0][8:17] + (T0.replace(year=2026), None)]):
+        spark.createDataFrame(turn, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        start_current_rows(spark.readStream.schema(SCHEMA).parquet(landing), table, str(tmp_path / "checkpoint"), buckets=4).awaitTermination()
+    current = read_current_rows(spark, table, F.col("response") == "yes")
+    assert {r["sample"] for r in current.collect()} == {r[0] for r in rows[1:6] if r[7] == "yes"}
+    current.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_staged_rows_go_with_their_block(spark):
     with short_lived(spark):
         inside = staged(spark.range(3))
