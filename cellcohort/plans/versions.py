@@ -7,8 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcohort.operators.normalize import normalize
-from cellcohort.plans.load import TABLE_KEYS, quarantine_status
+from cellcohort.plans.load import TABLE_KEYS, accepted_study
 from cellcohort.sources.staging import staged
 from cellcohort.sources.tables import cell_count, panel_counts, shared_dir
 from cellcohort.sources.versions import publish, read_version
@@ -22,13 +21,6 @@ def store_or_new(spark: SparkSession, store_dir: str | None) -> str:
     return store_dir or shared_dir(spark, "cellcohort", "versions", uuid.uuid4().hex)
 
 
-def accepted_study(sheet: DataFrame) -> dict[str, DataFrame]:
-    """The four study tables of a sheet's accepted samples, and its rejected rows as ``quarantine``."""
-    status = staged(quarantine_status(sheet))
-    tables = normalize(status.where("status = 'loaded'").select(*sheet.columns))
-    return tables | {"quarantine": status.where("status = 'rejected'").select(*sheet.columns, "n_copies", "reason")}
-
-
 def table_changes(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
     """Records of a study table that only one version holds or that differ between them."""
     keys = TABLE_KEYS[name]
@@ -90,8 +82,8 @@ def publish_study_version(spark: SparkSession, data_dir: str, received_before: s
     """
     store = store_or_new(spark, store_dir)
     sheet = cell_count(spark, data_dir)
-    earlier = publish(spark, accepted_study(sheet.where(F.col("received_at") < F.lit(received_before).cast("timestamp"))), store)
-    latest = publish(spark, accepted_study(sheet), store)
+    earlier = publish(spark, accepted_study(sheet.where(F.col("received_at") < F.lit(received_before).cast("timestamp")))[1], store)
+    latest = publish(spark, accepted_study(sheet)[1], store)
     return study_changes(read_version(spark, store, earlier), read_version(spark, store, latest))
 
 
@@ -121,7 +113,7 @@ def load_panel_with_quarantine(spark: SparkSession, data_dir: str, store_dir: st
     run writes a whole version, a rerun leaves the same tables.
     """
     store = store_or_new(spark, store_dir)
-    tables = accepted_study(cell_count(spark, data_dir))
+    _, tables = accepted_study(cell_count(spark, data_dir))
     status = staged(panel_status(panel_counts(spark, data_dir), tables["samples"]))
     loaded = status.where("status = 'loaded'").select(F.col("sample").alias("sample_id"), "population", "count")
     tables["cell_counts"] = tables["cell_counts"].unionByName(loaded)

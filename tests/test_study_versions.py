@@ -207,6 +207,21 @@ def test_status_of_a_sheet_moves_its_rows_once(spark, tmp_path, capsys):
     assert final.count("ReusedExchange") == 2 and final.count("FileScan") == 1
 
 
+def test_subjects_of_accepted_samples_are_stored_without_another_shuffle(spark, tmp_path):
+    rows = _rows()
+    bad, unsure = rows[0][2], rows[-1][2]
+    rows = [r[:5] + ("f",) + r[6:] if r[2] == bad else r for r in rows]
+    rows.append(("s99", *rows[-1][1:4], rows[-1][4] + 1, *rows[-1][5:]))
+    rows += [("n1", rows[3][1], None, *rows[3][3:]), ("n2", rows[3][1], None, rows[3][3], 99, *rows[3][5:])]
+    status, tables = load.accepted_study(cell_count(spark, _write(spark, str(tmp_path / "data"), rows)))
+    assert "Exchange" not in tables["subjects"]._jdf.queryExecution().executedPlan().toString()
+    loaded = {r["sample"] for r in status.where("status = 'loaded'").collect()}
+    expected = {(r[2], r[1], *r[3:8]) for r in rows if r[0] in loaded}
+    found = [tuple(r) for r in tables["subjects"].collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    assert {"n1", "n2"} <= loaded and not {bad, unsure} & {r[0] for r in found}
+
+
 def test_a_batch_is_checked_on_the_rows_it_touches(spark, tmp_path, monkeypatch):
     rows = _rows()
     data, seen = _write(spark, str(tmp_path / "data"), [r[:15] + (int(i == 0),) + r[16:] for i, r in enumerate(rows)]), []
