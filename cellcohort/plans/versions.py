@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellcohort.plans.load import TABLE_KEYS, accepted_study
 from cellcohort.sources.staging import staged
+from cellcohort.sources.store import COMPACT
 from cellcohort.sources.tables import cell_count, panel_counts, shared_dir
 from cellcohort.sources.versions import publish, read_version
 from cellcohort.study import CORE_POPULATIONS
@@ -91,9 +92,10 @@ def panel_status(panel: DataFrame, samples: DataFrame) -> DataFrame:
     """One row per (sample, population) of the panel feed with its latest count, status and reason.
 
     A pair is rejected when its sample is not stored, its population is a core one
-    that the sample already has, or its latest count is missing or negative.
+    that the sample already has, or its latest count is missing or negative. The feed is
+    dealt by sample, which serves both the search for latest counts and the join.
     """
-    latest = panel.groupBy("sample", "population").agg(F.count(F.lit(1)).alias("n_rows"), F.max(F.struct("batch", "count")).alias("last"))
+    latest = panel.repartition("sample").groupBy("sample", "population").agg(F.count(F.lit(1)).alias("n_rows"), F.max(F.struct("batch", "count")).alias("last"))
     stored = samples.select(F.col("sample_id").alias("sample"), F.lit(True).alias("stored"))
     reason = (
         F.when(F.col("stored").isNull(), "foreign_key")
@@ -114,7 +116,7 @@ def load_panel_with_quarantine(spark: SparkSession, data_dir: str, store_dir: st
     """
     store = store_or_new(spark, store_dir)
     _, tables = accepted_study(cell_count(spark, data_dir))
-    status = staged(panel_status(panel_counts(spark, data_dir), tables["samples"]))
+    status = staged(panel_status(panel_counts(spark, data_dir), tables["samples"]), COMPACT)
     loaded = status.where("status = 'loaded'").select(F.col("sample").alias("sample_id"), "population", "count")
     tables["cell_counts"] = tables["cell_counts"].unionByName(loaded)
     publish(spark, tables | {"panel_quarantine": status.where("status = 'rejected'").drop("status")}, store)

@@ -228,3 +228,17 @@ def test_a_batch_is_checked_on_the_rows_it_touches(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(load, "staged", lambda df: seen.append(staged(df)) or seen[-1])
     load.append_batch(spark, data, tables_dir=str(tmp_path / "tables"))
     assert {r["subject"] for r in seen[0].collect()} == {rows[0][2]}
+
+
+def test_panel_counts_are_dealt_by_sample_once(spark):
+    panel = spark.createDataFrame([("s1", "t_reg", 5, 1), ("s1", "t_reg", 7, 2), ("s1", "b_cell", 1, 1), ("s2", "t_reg", 1, 1)], "sample string, population string, count long, batch long")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        status = versions.panel_status(panel, spark.createDataFrame([("s1",)], "sample_id string"))
+        found = {(r["sample"], r["population"]): (r["n_rows"], r["count"], r["reason"]) for r in status.collect()}
+        plan = status._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert found == {("s1", "t_reg"): (2, 7, None), ("s1", "b_cell"): (1, 1, "composite_key"), ("s2", "t_reg"): (1, 1, "foreign_key")}
+    assert plan.count("Exchange hashpartitioning") == 2
